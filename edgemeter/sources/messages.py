@@ -18,11 +18,16 @@ from edgemeter.sources.offsets import small_side
 def dedup_messages(messages: DataFrame) -> DataFrame:
     """Each (topic, partition_num, msg_offset) once.
 
-    A hash shuffle on the full message key: the key includes the offset, so a
-    hot partition spreads over all reducers. Call it after projecting to the
-    columns a job needs, so the shuffle moves narrow rows.
+    Rows that share the message key are whole copies of one message, so
+    dropping repeated whole rows keeps exactly one row per key. Hashing the
+    full row keeps this a hash aggregate (``dropDuplicates`` on the key alone
+    would plan a sort-based aggregate of ``first`` values). The key includes
+    the offset, so a hot partition still spreads over all reducers, and
+    map-side partial aggregation drops copies before the shuffle. Call it
+    after projecting to the columns a job needs, so the shuffle moves narrow
+    rows.
     """
-    return messages.dropDuplicates(list(MESSAGE_KEY))
+    return messages.distinct()
 
 
 def read_subscribed(messages: DataFrame, topics: Iterable[str]) -> DataFrame:
