@@ -189,7 +189,7 @@ CHANNEL_NAME_VARIANTS_SQL = _READABLE + """
   FROM lines GROUP BY ALL)
 SELECT * FROM per QUALIFY count(*) OVER (PARTITION BY norm) > 1"""
 
-APPROX_DISTINCT_CLIENTS_PER_NODE_SQL = _READABLE + """
+EXACT_DISTINCT_CLIENTS_PER_NODE_SQL = _READABLE + """
 SELECT device_node AS node_tag, substr(record_time, 1, 10) AS record_date,
        CAST(count(DISTINCT remote_addr) AS DOUBLE) AS clients
 FROM lines GROUP BY ALL"""
@@ -396,3 +396,53 @@ PROVIDER_NAME_VARIANTS_SQL = f"""WITH {_SAMPLE_CTES}
   SELECT lower(regexp_replace(sp, '\\s+', '', 'g')) AS norm, sp, count(*) AS n_samples, sum(bandwidth) AS bandwidth
   FROM samples WHERE sp IS NOT NULL GROUP BY ALL)
 SELECT * FROM per QUALIFY count(*) OVER (PARTITION BY norm) > 1"""
+
+RAW_LOG_ARCHIVE_SQL = _TOPIC + """
+SELECT * EXCLUDE (bucket, record_time, bytes, billable), substr(record_time, 1, 10) AS record_date FROM lines"""
+
+_REJECTED_SAMPLE_ROWS = """SELECT topic, partition_num, msg_offset, batch_ms, value,
+       CASE WHEN NOT is_object THEN 'bad_json' ELSE 'bad_number' END AS reason, CAST(NULL AS INTEGER) AS n_fields
+FROM checked WHERE NOT is_object OR bandwidth IS NULL"""
+
+REJECT_QUARANTINE_SQL = (
+    _TOPIC
+    + ", "
+    + _SAMPLE_CTES
+    + f"""
+SELECT topic, partition_num, msg_offset, batch_ms, value,
+       CASE WHEN n_fields IS NULL OR n_fields <> {N_LOG_FIELDS} THEN 'field_count' ELSE 'bad_number' END AS reason,
+       CAST(n_fields AS INTEGER) AS n_fields
+FROM typed WHERE NOT (n_fields = {N_LOG_FIELDS} AND {_NUMERIC_OK}) OR n_fields IS NULL
+UNION ALL
+"""
+    + _REJECTED_SAMPLE_ROWS
+)
+
+REJECT_SUMMARY_SQL = (
+    _TOPIC
+    + ", "
+    + _SAMPLE_CTES
+    + f""",
+rejects AS (
+  SELECT topic, partition_num, msg_offset, batch_ms,
+         CASE WHEN n_fields IS NULL OR n_fields <> {N_LOG_FIELDS} THEN 'field_count' ELSE 'bad_number' END AS reason
+  FROM typed WHERE NOT (n_fields = {N_LOG_FIELDS} AND {_NUMERIC_OK}) OR n_fields IS NULL
+  UNION ALL
+  SELECT topic, partition_num, msg_offset, batch_ms, CASE WHEN NOT is_object THEN 'bad_json' ELSE 'bad_number' END
+  FROM checked WHERE NOT is_object OR bandwidth IS NULL),
+totals AS (
+  SELECT topic, partition_num, batch_ms, count(*) AS n_messages
+  FROM (SELECT topic, partition_num, msg_offset, batch_ms FROM msgs UNION ALL
+        SELECT topic, partition_num, msg_offset, batch_ms FROM sm)
+  GROUP BY ALL)
+SELECT r.topic, r.partition_num, r.batch_ms, r.reason, count(DISTINCT r.msg_offset) AS n_rejects, t.n_messages,
+       count(DISTINCT r.msg_offset) / t.n_messages AS reject_rate
+FROM rejects r JOIN totals t USING (topic, partition_num, batch_ms)
+GROUP BY r.topic, r.partition_num, r.batch_ms, r.reason, t.n_messages"""
+)
+
+# One batch stamped with the tick after the last landed batch time.
+TRAFFIC_METERING_BACKFILL_SQL = _READABLE + """
+SELECT (((SELECT max(batch_ms) FROM log_messages) + 10000 - 1288834974657) << 17) + 1 AS submit_id,
+       sp_channel, device_node AS node_tag, record_time, CAST(sum(bytes) AS DECIMAL(38,0)) AS traffic
+FROM lines WHERE billable GROUP BY ALL"""
