@@ -31,7 +31,7 @@ def split_fields(value: Column) -> Column:
     No quoting, escaping or trimming applies. ``''`` gives ``['']``, a value
     made only of pipes gives ``[]`` and a null value gives null.
     """
-    trimmed = F.regexp_replace(value, r"\|+\z", "")
+    trimmed = F.rtrim(value, F.lit("|"))
     return (
         F.when(value.isNull(), F.lit(None).cast("array<string>"))
         .when((trimmed == "") & (value != ""), F.array().cast("array<string>"))

@@ -15,18 +15,18 @@ from edgemeter.operators import audit, logs, offsets, samples, traffic
 from edgemeter.schemas import LOG_TOPIC, MESSAGE_KEY, SAMPLE_TOPIC
 from edgemeter.sources.messages import dedup_messages, read_assigned, read_subscribed, committed_messages
 from edgemeter.sources.offsets import load_offsets
-from edgemeter.sources.tables import read_table
+from edgemeter.sources.tables import read_table, spread
 
 
 # ---- inputs ------------------------------------------------------------------
 
 
 def log_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "log_messages")
+    return spread(read_table(spark, folder, "log_messages"))
 
 
 def sample_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "sample_messages")
+    return spread(read_table(spark, folder, "sample_messages"))
 
 
 def stored_offsets_table(spark: SparkSession, folder: str) -> DataFrame:

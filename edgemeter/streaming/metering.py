@@ -22,6 +22,7 @@ from edgemeter.operators.traffic import metered, node_traffic, stamp_batch
 from edgemeter.schemas import LOG_TOPIC
 from edgemeter.sinks.store import TrafficStore
 from edgemeter.sources.messages import dedup_messages, read_assigned
+from edgemeter.sources.tables import spread
 
 
 @dataclass
@@ -50,7 +51,7 @@ def meter_batch(
     """
     sid = submit_id_value(batch_ms, seq)
     stored = store.offsets()
-    readable = read_assigned(batch, stored, topic).persist()
+    readable = read_assigned(spread(batch), stored, topic).persist()
     try:
         ranges = offset_ranges(readable, stored).collect()
         if not ranges:
