@@ -55,14 +55,3 @@ def field_rule_is_finite(name: str) -> bool:
     """The event time must be a finite number; other doubles may be NaN or infinite."""
     return name == "msec"
 
-
-def typed_fields(fields: Column) -> list[Column]:
-    """One column per log field: text kept as is, numbers typed (null if invalid)."""
-    out = []
-    for i, (name, type_name) in enumerate(LOG_FIELDS):
-        text = F.get(fields, i)
-        if type_name == "string":
-            out.append(text.alias(name))
-        else:
-            out.append(typed_field(text, type_name, field_rule_is_finite(name)).alias(name))
-    return out

@@ -15,9 +15,9 @@ from edgemeter.sources.messages import dedup_messages
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Per partition: offsets landed more than once, extra rows, and lines re-sent at the next offset."""
-    per_offset = messages.groupBy(*MESSAGE_KEY).agg(
-        F.count(F.lit(1)).alias("_rows"), F.first("value").alias("value")
-    )
+    # Copies of one offset are identical, so grouping by key and value is grouping
+    # by key, and keeps a hash aggregate (no sort-based ``first`` of long strings).
+    per_offset = messages.groupBy(*MESSAGE_KEY, "value").agg(F.count(F.lit(1)).alias("_rows"))
     linked = previous_offsets(per_offset, carry="value")
     resent = F.col("value").isNotNull() & (F.col("value") == F.col("prev_value"))
     per_partition = linked.groupBy("topic", "partition_num").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgemeter.functions.buckets import record_date, record_time
-from edgemeter.functions.fields import split_fields, typed_fields
+from edgemeter.functions.fields import field_rule_is_finite, split_fields, typed_field
 from edgemeter.schemas import ENVELOPE, LOG_FIELD_NAMES, LOG_FIELDS, N_LOG_FIELDS, NUMERIC_POSITIONS
 
 FIELD_COUNT = "field_count"
@@ -47,19 +47,33 @@ def typed_lines(messages: DataFrame) -> DataFrame:
     ``reason`` is null for a valid line, ``field_count`` when the value is null
     or does not hold exactly 39 fields, else ``bad_number`` when a numeric
     field breaks its rule. Typed numeric fields are null where invalid.
+    Only the 15 numbers are typed behind the evaluate-once barrier (a small
+    fixed-width struct); text fields are read straight from the split array.
     """
     keep = [c for c in (*ENVELOPE, "value") if c in messages.columns]
     split = split_log_fields(messages.select(*keep))
-    record = F.struct(*typed_fields(F.col("fields")))
-    typed = _once(split, record, "rec", [*keep, "fields", "n_fields"])
+    fields = F.col("fields")
+    numbers = F.struct(
+        *[
+            typed_field(F.get(fields, pos), LOG_FIELDS[pos][1], field_rule_is_finite(LOG_FIELDS[pos][0])).alias(
+                LOG_FIELDS[pos][0]
+            )
+            for pos in NUMERIC_POSITIONS
+        ]
+    )
+    with_numbers = _once(split, numbers, "num", [*keep, "fields", "n_fields"])
     numeric_ok = F.lit(True)
     for pos in NUMERIC_POSITIONS:
-        numeric_ok = numeric_ok & F.col(f"rec.{LOG_FIELDS[pos][0]}").isNotNull()
+        numeric_ok = numeric_ok & F.col(f"num.{LOG_FIELDS[pos][0]}").isNotNull()
     reason = (
         F.when(F.col("n_fields").isNull() | (F.col("n_fields") != N_LOG_FIELDS), F.lit(FIELD_COUNT))
         .when(~numeric_ok, F.lit(BAD_NUMBER))
     )
-    return typed.select(*keep, "fields", "n_fields", "rec.*", reason.alias("reason"))
+    columns = [
+        F.col(f"num.{name}").alias(name) if kind != "string" else F.get(fields, pos).alias(name)
+        for pos, (name, kind) in enumerate(LOG_FIELDS)
+    ]
+    return with_numbers.select(*keep, "fields", "n_fields", *columns, reason.alias("reason"))
 
 
 def parse_logs(messages: DataFrame) -> DataFrame:
