@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from edgemeter.functions.buckets import BUCKET_SECONDS, bucket_start, record_date, record_time, utc_text
 from edgemeter.functions.ids import batch_ms_of, sequence_of, submit_id
 from edgemeter.operators.logs import is_billable, billable_bytes_expr, typed_lines
-from edgemeter.operators.offsets import previous_offsets
+from edgemeter.operators.offsets import OFFSET_BLOCK, previous_offsets
 from edgemeter.schemas import LOG_FIELDS, MESSAGE_KEY, N_LOG_FIELDS, NUMERIC_POSITIONS
 from edgemeter.sources.messages import dedup_messages
 
 
-def duplicate_deliveries(messages: DataFrame) -> DataFrame:
+def duplicate_deliveries(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Per partition: offsets landed more than once, extra rows, and lines re-sent at the next offset."""
     # Copies of one offset are identical, so grouping by key and value is grouping
     # by key, and keeps a hash aggregate (no sort-based ``first`` of long strings).
     per_offset = messages.groupBy(*MESSAGE_KEY, "value").agg(F.count(F.lit(1)).alias("_rows"))
-    linked = previous_offsets(per_offset, carry="value")
+    linked = previous_offsets(per_offset, carry="value", block=block)
     resent = F.col("value").isNotNull() & (F.col("value") == F.col("prev_value"))
     per_partition = linked.groupBy("topic", "partition_num").agg(
         F.count_if(F.col("_rows") > 1).alias("n_landed_twice"),

@@ -134,11 +134,11 @@ def committed_replays(offsets: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _blocked(df: DataFrame) -> DataFrame:
-    return df.withColumn("_block", F.floor(F.col("msg_offset") / F.lit(OFFSET_BLOCK)))
+def _blocked(df: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    return df.withColumn("_block", F.floor(F.col("msg_offset") / F.lit(block)))
 
 
-def previous_offsets(distinct_offsets: DataFrame, carry: str | None = None) -> DataFrame:
+def previous_offsets(distinct_offsets: DataFrame, carry: str | None = None, block: int = OFFSET_BLOCK) -> DataFrame:
     """Each distinct offset with the next lower present offset of its partition.
 
     Adds ``prev_offset`` and, when ``carry`` names a column, ``prev_<carry>``:
@@ -148,15 +148,17 @@ def previous_offsets(distinct_offsets: DataFrame, carry: str | None = None) -> D
     """
     keys = ["topic", "partition_num"]
     carried = [carry] if carry else []
-    blocked = _blocked(distinct_offsets)
+    blocked = _blocked(distinct_offsets, block)
     w = Window.partitionBy(*keys, "_block").orderBy("msg_offset")
     inner = blocked.select(
         "*",
         F.lag("msg_offset").over(w).alias("_p"),
         *[F.lag(c).over(w).alias("_pc") for c in carried],
+        F.lead("msg_offset").over(w).isNull().alias("_is_last"),
     )
-    summary = blocked.groupBy(*keys, "_block").agg(
-        F.max("msg_offset").alias("_last"), *[F.max_by(c, "msg_offset").alias("_last_c") for c in carried]
+    # The last row of each block summarises it: its offset and carried value.
+    summary = inner.where("_is_last").select(
+        *keys, "_block", F.col("msg_offset").alias("_last"), *[F.col(c).alias("_last_c") for c in carried]
     )
     wb = Window.partitionBy(*keys).orderBy("_block")
     linked = summary.select(
@@ -170,13 +172,13 @@ def previous_offsets(distinct_offsets: DataFrame, carry: str | None = None) -> D
     out = joined.withColumn("prev_offset", F.when(first, F.col("_bp")).otherwise(F.col("_p")))
     for c in carried:
         out = out.withColumn(f"prev_{c}", F.when(first, F.col("_bpc")).otherwise(F.col("_pc")))
-    return out.drop("_block", "_p", "_pc", "_bp", "_bpc")
+    return out.drop("_block", "_p", "_pc", "_bp", "_bpc", "_is_last")
 
 
-def offset_gaps(messages: DataFrame) -> DataFrame:
+def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Every maximal run of absent offsets inside each partition's span."""
     distinct = messages.select("topic", "partition_num", "msg_offset").distinct()
-    linked = previous_offsets(distinct)
+    linked = previous_offsets(distinct, block=block)
     gaps = linked.where(F.col("msg_offset") - F.col("prev_offset") > 1)
     return gaps.select(
         "topic",

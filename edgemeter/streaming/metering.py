@@ -103,7 +103,9 @@ def run_traffic_stream(
     return writer.start()
 
 
-def capped_batches(messages: DataFrame, offsets: DataFrame, cap: int, topic: str = LOG_TOPIC) -> DataFrame:
+def capped_batches(
+    messages: DataFrame, offsets: DataFrame, cap: int, topic: str = LOG_TOPIC, block: int = OFFSET_BLOCK
+) -> DataFrame:
     """Number every readable message with the catch-up batch that will read it.
 
     Per partition, readable offsets are ranked in offset order and batch ``k``
@@ -113,7 +115,7 @@ def capped_batches(messages: DataFrame, offsets: DataFrame, cap: int, topic: str
     """
     readable = dedup_messages(read_assigned(messages, offsets, topic))
     keys = ["topic", "partition_num"]
-    blocked = readable.withColumn("_block", F.floor(F.col("msg_offset") / F.lit(OFFSET_BLOCK)))
+    blocked = readable.withColumn("_block", F.floor(F.col("msg_offset") / F.lit(block)))
     counts = blocked.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_n"))
     before = counts.withColumn(
         "_before",
