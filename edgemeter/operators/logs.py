@@ -76,12 +76,18 @@ def typed_lines(messages: DataFrame) -> DataFrame:
     return with_numbers.select(*keep, "fields", "n_fields", *columns, reason.alias("reason"))
 
 
-def parse_logs(messages: DataFrame) -> DataFrame:
+def parse_logs(messages: DataFrame, on_error: str = "reject") -> DataFrame:
     """Valid lines as the envelope plus 39 named, typed columns.
 
     ``-`` is 0 in numeric fields and stays ``-`` in text fields, so no parsed
-    column is null. Invalid lines are left out; see :func:`rejected_lines`.
+    column is null. With ``on_error="reject"`` invalid lines are left out (see
+    :func:`rejected_lines`); with ``"fail"`` any invalid line raises
+    :class:`RejectedRecord`, checked eagerly by one bounded job.
     """
+    if on_error == "fail":
+        fail_on_rejects(rejected_lines(messages))
+    elif on_error != "reject":
+        raise ValueError(f"on_error must be 'reject' or 'fail', not {on_error!r}")
     lines = typed_lines(messages)
     envelope = [c for c in ENVELOPE if c in messages.columns]
     return lines.where(F.col("reason").isNull()).select(*envelope, *LOG_FIELD_NAMES)
@@ -94,6 +100,17 @@ def rejected_lines(messages: DataFrame) -> DataFrame:
     return lines.where(F.col("reason").isNotNull()).select(*envelope, "value", "reason", "n_fields")
 
 
+class RejectedRecord(ValueError):
+    """A message failed validation while ``on_error="fail"`` was asked for."""
+
+
+def fail_on_rejects(rejects: DataFrame) -> None:
+    """Raise :class:`RejectedRecord` naming one reject when any exists (one bounded job)."""
+    first = rejects.limit(1).collect()
+    if first:
+        raise RejectedRecord(f"unparseable message: {first[0].asDict()}")
+
+
 def is_billable(method: Column, segment_type: Column) -> Column:
     """Billing keeps every method except exactly HEAD and PURGE, and segment types other than 0."""
     return ~method.isin(*NON_BILLABLE_METHODS) & (segment_type != 0)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgemeter.functions.fields import FINITE_DOUBLE_PATTERN
+from edgemeter.operators.logs import fail_on_rejects
 from edgemeter.schemas import ENVELOPE
 
 BAD_JSON = "bad_json"
@@ -48,8 +49,15 @@ def typed_samples(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_samples(messages: DataFrame) -> DataFrame:
-    """Valid samples: envelope plus uuid, sp, bandwidth (double) and location (compact JSON text)."""
+def parse_samples(messages: DataFrame, on_error: str = "reject") -> DataFrame:
+    """Valid samples: envelope plus uuid, sp, bandwidth (double) and location (compact JSON text).
+
+    ``on_error="fail"`` raises on the first unparseable sample instead of leaving it out.
+    """
+    if on_error == "fail":
+        fail_on_rejects(rejected_samples(messages))
+    elif on_error != "reject":
+        raise ValueError(f"on_error must be 'reject' or 'fail', not {on_error!r}")
     envelope = [c for c in ENVELOPE if c in messages.columns]
     s = typed_samples(messages)
     return s.where(F.col("reason").isNull()).select(*envelope, "uuid", "sp", "bandwidth", "location")

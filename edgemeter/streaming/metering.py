@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edgemeter.functions.ids import submit_id_value
-from edgemeter.operators.logs import rejected_lines
+from edgemeter.operators.logs import fail_on_rejects, rejected_lines
 from edgemeter.operators.offsets import OFFSET_BLOCK, OffsetConflict, offset_ranges
 from edgemeter.operators.traffic import metered, node_traffic, stamp_batch
 from edgemeter.schemas import LOG_TOPIC
@@ -40,6 +40,7 @@ def meter_batch(
     topic: str = LOG_TOPIC,
     allow_gaps: bool = True,
     seq: int = 0,
+    on_error: str = "reject",
 ) -> BatchResult:
     """Meter one batch of messages and commit its partial rows with its offset ranges.
 
@@ -48,6 +49,8 @@ def meter_batch(
     at the stored offsets and end after the highest offset read, rejected and
     non-billable lines included. With ``allow_gaps`` false, a partition whose
     first message lies past its stored offset raises (possible data loss).
+    Rejected lines go to the store's dead-letter rows, or with
+    ``on_error="fail"`` fail the batch before anything is committed.
     """
     sid = submit_id_value(batch_ms, seq)
     stored = store.offsets()
@@ -62,8 +65,10 @@ def meter_batch(
             late = [r for r in firsts if r["first"] > start[(r["topic"], r["partition_num"])]]
             if late:
                 raise OffsetConflict(f"messages missing before the first read offset: {[r.asDict() for r in late]}")
-        traffic = stamp_batch(node_traffic(metered(readable)), batch_ms, seq).persist()
         rejects = dedup_messages(rejected_lines(readable))
+        if on_error == "fail":
+            fail_on_rejects(rejects)
+        traffic = stamp_batch(node_traffic(metered(readable)), batch_ms, seq).persist()
         try:
             n_rows = store.commit(traffic, rejects, ranges, sid)
         finally:

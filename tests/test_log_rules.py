@@ -135,3 +135,10 @@ def test_duplicate_landings_count_once_but_resent_lines_twice(spark):
 
 def test_base_line_has_every_field():
     assert len(line().split("|")) == len(BASE) == 39
+
+
+def test_fail_mode_raises_on_a_bad_line(spark):
+    df = messages(spark, [line(), line(status="abc")])
+    with pytest.raises(logs.RejectedRecord):
+        logs.parse_logs(df, on_error="fail")
+    assert logs.parse_logs(messages(spark, [line()]), on_error="fail").count() == 1
