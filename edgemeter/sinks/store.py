@@ -26,7 +26,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,7 +92,7 @@ class TrafficStore:
         offsets.select("topic", "partition_num", "from_offset").coalesce(1).write.mode("errorifexists").parquet(
             self.base_path
         )
-        self._empty(COMMIT_SCHEMA).write.mode("append").parquet(self.commits_path)
+        self._empty(COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(self.commits_path)
         return self
 
     def _empty(self, schema: T.StructType) -> DataFrame:
@@ -100,6 +100,7 @@ class TrafficStore:
 
     # ---- readers ----
     def commits(self) -> DataFrame:
+        """Every commit record; empty before the first publish."""
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
 
     def offsets(self) -> DataFrame:
@@ -111,14 +112,16 @@ class TrafficStore:
         )
 
     def _visible(self, path: str, schema: T.StructType) -> DataFrame:
-        attempts = self.commits().select("attempt").distinct()
-        try:
-            staged = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])).parquet(path)
-        except Exception as exc:  # no batch staged rows yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        """Staged rows of committed attempts only.
+
+        Staged rows live in ``attempt=<id>`` folders, written before their
+        commit record, so once any record exists the folder can be read.
+        """
+        commits = self.commits()
+        if not commits.limit(1).collect():
             return self._empty(schema)
-        return staged.join(attempts, "attempt", "left_semi").select(*schema.fieldNames())
+        staged = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])).parquet(path)
+        return staged.join(commits.select("attempt").distinct(), "attempt", "left_semi").select(*schema.fieldNames())
 
     def traffic(self) -> DataFrame:
         """Committed partial rows: submit id, channel, node, bucket, traffic."""
@@ -161,18 +164,16 @@ class TrafficStore:
         if problems:
             raise OffsetConflict("; ".join(problems))
         attempt = f"{submit_id}-{uuid.uuid4().hex}"
-        rows = traffic.select(*TRAFFIC_SCHEMA.fieldNames()).withColumn("attempt", F.lit(attempt))
-        expected = rows.count()
-        rows.write.mode("append").partitionBy("attempt").parquet(self.staged_path)
+        # Count the rows while the executors write them: no second pass over the batch.
+        produced = Observation(f"staged-{attempt}")
+        rows = traffic.select(*TRAFFIC_SCHEMA.fieldNames()).observe(produced, F.count(F.lit(1)).alias("n"))
+        rows.write.mode("append").parquet(f"{self.staged_path}/attempt={attempt}")
         if rejects is not None:
-            rejects.select(*REJECT_SCHEMA.fieldNames()).withColumn("attempt", F.lit(attempt)).write.mode(
-                "append"
-            ).partitionBy("attempt").parquet(self.rejects_path)
-        staged = (
-            self.spark.read.parquet(self.staged_path).where(F.col("attempt") == attempt).count()
-            if expected
-            else 0
-        )
+            rejects.select(*REJECT_SCHEMA.fieldNames()).write.mode("append").parquet(
+                f"{self.rejects_path}/attempt={attempt}"
+            )
+        expected = produced.get["n"]
+        staged = self.spark.read.schema(TRAFFIC_SCHEMA).parquet(f"{self.staged_path}/attempt={attempt}").count()
         if staged != expected:
             raise AppendCountMismatch(f"staged {staged} rows, batch produced {expected}")
         problems = self.conflicts(ranges)

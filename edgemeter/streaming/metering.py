@@ -68,11 +68,8 @@ def meter_batch(
         rejects = dedup_messages(rejected_lines(readable))
         if on_error == "fail":
             fail_on_rejects(rejects)
-        traffic = stamp_batch(node_traffic(metered(readable)), batch_ms, seq).persist()
-        try:
-            n_rows = store.commit(traffic, rejects, ranges, sid)
-        finally:
-            traffic.unpersist()
+        traffic = stamp_batch(node_traffic(metered(readable)), batch_ms, seq)
+        n_rows = store.commit(traffic, rejects, ranges, sid)
         return BatchResult(sid, sum(r["n_messages"] for r in ranges), n_rows, False)
     finally:
         readable.unpersist()
