@@ -2,15 +2,22 @@
 
 Layout below ``root``:
 
-* ``offsets_base``: the offset table as it was when the store was created.
+* ``offsets_base/through=<day>``: offset snapshots; ``through`` is the first
+  commit day not folded into the snapshot. Creating the store writes the
+  starting table as ``through=0000-00-00``; :meth:`TrafficStore.compact`
+  folds whole past days of commit records into a new snapshot.
 * ``staged``: traffic partial rows and rejected lines written by executors,
   partitioned by ``attempt`` (one attempt id per try of a batch).
-* ``commits``: one small record per published batch: its attempt id,
-  submit id and the offset range of every partition it read.
+* ``commits/day=<yyyy-MM-dd>``: one small record per published batch (its
+  attempt id, submit id and the offset range of every partition it read),
+  filed under the UTC day it was published. Reading the offsets touches only
+  the latest snapshot and the commit days since, so the cost per batch does
+  not grow with the age of the stream.
 
 A batch becomes visible only through its commit record. Readers join staged
 rows to commit records, and the current offset of a partition is the end of
-its latest committed range (or the base value). A crash between staging and
+its latest committed range (or the base value). Offsets only move forward, so a partition's offset is the largest value
+among the snapshot and the newer records. A crash between staging and
 publishing leaves rows no reader sees; the retry stages them again under a
 new attempt id and counts once.
 
@@ -23,6 +30,7 @@ longer start at the stored offsets.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Iterable
 
@@ -58,6 +66,13 @@ REJECT_SCHEMA = T.StructType(
 )
 
 
+FIRST_DAY = "0000-00-00"
+
+
+def _today() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
+
+
 class AppendCountMismatch(RuntimeError):
     """The staged row count differs from the rows the batch produced."""
 
@@ -90,9 +105,11 @@ class TrafficStore:
     def create(self, offsets: DataFrame) -> "TrafficStore":
         """Record the starting offset table; the store's offsets start from it."""
         offsets.select("topic", "partition_num", "from_offset").coalesce(1).write.mode("errorifexists").parquet(
-            self.base_path
+            f"{self.base_path}/through={FIRST_DAY}"
+        )
+        self._empty(COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.commits_path}/day={FIRST_DAY}"
         )
-        self._empty(COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(self.commits_path)
         return self
 
     def _empty(self, schema: T.StructType) -> DataFrame:
@@ -100,24 +117,51 @@ class TrafficStore:
 
     # ---- readers ----
     def commits(self) -> DataFrame:
-        """Every commit record; empty before the first publish."""
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-
-    def offsets(self) -> DataFrame:
-        """Current offset table: the base value advanced to the end of the latest committed range."""
-        base = self.spark.read.schema(OFFSETS_SCHEMA).parquet(self.base_path)
-        latest = self.commits().groupBy("topic", "partition_num").agg(F.max("until_offset").alias("_until"))
+        """Every commit record, with the ``day`` it was published."""
+        schema = T.StructType([*COMMIT_SCHEMA.fields, T.StructField("day", T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.commits_path)
+
+    def _snapshot(self) -> tuple[str, DataFrame]:
+        schema = T.StructType([*OFFSETS_SCHEMA.fields, T.StructField("through", T.StringType())])
+        snapshots = self.spark.read.schema(schema).parquet(self.base_path)
+        latest = snapshots.agg(F.max("through")).first()[0]
+        return latest, snapshots.where(F.col("through") == latest).drop("through")
+
+    def _offsets_between(self, since: str, base: DataFrame, before: str | None = None) -> DataFrame:
+        recent = self.commits().where(F.col("day") >= since)
+        if before is not None:
+            recent = recent.where(F.col("day") < before)
+        latest = recent.groupBy("topic", "partition_num").agg(F.max("until_offset").alias("_until"))
         return base.join(latest, ["topic", "partition_num"], "left").select(
-            "topic", "partition_num", F.coalesce("_until", "from_offset").alias("from_offset")
+            "topic", "partition_num", F.greatest(F.coalesce("_until", "from_offset"), "from_offset").alias("from_offset")
         )
 
+    def offsets(self) -> DataFrame:
+        """Current offset table: the latest snapshot advanced by the newer committed ranges."""
+        through, base = self._snapshot()
+        return self._offsets_between(through, base)
+
+    def compact(self, before: str | None = None) -> str:
+        """Fold the commit records of whole days before ``before`` (default: today, UTC) into a snapshot.
+
+        Records of the current day stay unfolded, since batches may still be
+        published under it. Returns the ``through`` day of the new snapshot.
+        """
+        before = min(before or _today(), _today())
+        through, base = self._snapshot()
+        if before <= through:
+            return through
+        folded = self._offsets_between(through, base, before)
+        folded.coalesce(1).write.mode("errorifexists").parquet(f"{self.base_path}/through={before}")
+        return before
+
     def _visible(self, path: str, schema: T.StructType) -> DataFrame:
         """Staged rows of committed attempts only.
 
         Staged rows live in ``attempt=<id>`` folders, written before their
         commit record, so once any record exists the folder can be read.
         """
-        commits = self.commits()
+        commits = self.commits().drop("day")
         if not commits.limit(1).collect():
             return self._empty(schema)
         staged = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])).parquet(path)
@@ -183,5 +227,7 @@ class TrafficStore:
             (attempt, submit_id, r["topic"], r["partition_num"], r["from_offset"], r["until_offset"], staged)
             for r in ranges
         ]
-        self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
+        self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.commits_path}/day={_today()}"
+        )
         return staged

@@ -132,3 +132,20 @@ def test_late_line_adds_a_second_partial_row(spark, store):
     assert store.traffic().count() == 2
     (merged,) = merge_partials(store.traffic()).collect()
     assert int(merged.traffic) == 200 and merged.n_partials == 2
+
+
+def test_compaction_folds_past_days_and_keeps_offsets(spark, store):
+    from edgemeter.sinks.store import COMMIT_SCHEMA
+
+    meter_batch(batch(spark, (10, 12)), store, B1)
+    # A made-up record published on an earlier day, for partition 1.
+    past = [("past-attempt", 1, "edge_access", 1, 10, 14, 0)]
+    spark.createDataFrame(past, COMMIT_SCHEMA).write.parquet(f"{store.commits_path}/day=2000-01-01")
+    before = offsets_of(store)
+    assert before == {0: 12, 1: 14}
+    through = store.compact()
+    assert through > "2000-01-01"
+    assert offsets_of(store) == before
+    meter_batch(batch(spark, (12, 13), (14, 16)), store, B2)
+    assert offsets_of(store) == {0: 13, 1: 16}
+    assert store.compact() == through  # nothing new to fold from today's records
