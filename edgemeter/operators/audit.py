@@ -204,3 +204,30 @@ def approx_distinct_clients_per_node(logs: DataFrame, rsd: float = 0.01) -> Data
     return logs.groupBy(F.col("device_node").alias("node_tag"), day).agg(
         F.approx_count_distinct("remote_addr", rsd).cast("double").alias("clients")
     )
+
+
+def cache_hit_ratio_hourly(logs: DataFrame) -> DataFrame:
+    """Per node and hour: billable lines and bytes, and the share served from cache (``is_hit`` exactly HIT)."""
+    hour = F.concat(F.substring(record_time(F.col("msec")), 1, 13), F.lit(":00:00")).alias("hour")
+    billed = logs.where(is_billable(F.col("request_method"), F.col("segment_type")))
+    hit = F.col("is_hit") == "HIT"
+    per = billed.groupBy(F.col("device_node").alias("node_tag"), hour).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(hit).alias("n_hits"),
+        F.sum(billable_bytes_expr()).cast("decimal(38,0)").alias("bytes"),
+        F.sum(F.when(hit, billable_bytes_expr()).otherwise(F.lit(0))).cast("decimal(38,0)").alias("hit_bytes"),
+    )
+    return per.withColumn(
+        "byte_hit_ratio", F.when(F.col("bytes") != 0, F.col("hit_bytes").cast("double") / F.col("bytes").cast("double"))
+    )
+
+
+def status_class_mix(logs: DataFrame) -> DataFrame:
+    """Per channel and five-minute bucket: lines by status class (2xx to 5xx, other) and the 5xx rate."""
+    cls = F.floor(F.col("status") / 100)
+    per = logs.groupBy("sp_channel", record_time(F.col("msec")).alias("record_time")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        *[F.count_if(cls == k).alias(f"n_{k}xx") for k in (2, 3, 4, 5)],
+        F.count_if(~cls.between(2, 5)).alias("n_other"),
+    )
+    return per.withColumn("error_rate", F.col("n_5xx") / F.col("n_lines"))

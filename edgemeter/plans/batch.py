@@ -345,3 +345,12 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     keys = ["topic", "partition_num", "msg_offset", "batch_ms"]
     inputs = log_topic_messages(spark, folder).select(*keys).unionByName(sample_messages(spark, folder).select(*keys))
     return audit.reject_summary(rejected_messages(spark, folder), inputs)
+
+
+def cache_hit_ratio_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    cols = ["device_node", "msec", "is_hit", "request_method", "segment_type", "segment_bytes_sent", "request_length"]
+    return audit.cache_hit_ratio_hourly(valid_readable_lines(spark, folder, cols))
+
+
+def status_class_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.status_class_mix(valid_readable_lines(spark, folder, ["sp_channel", "msec", "status"]))

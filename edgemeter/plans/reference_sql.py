@@ -446,3 +446,20 @@ TRAFFIC_METERING_BACKFILL_SQL = _READABLE + """
 SELECT (((SELECT max(batch_ms) FROM log_messages) + 10000 - 1288834974657) << 17) + 1 AS submit_id,
        sp_channel, device_node AS node_tag, record_time, CAST(sum(bytes) AS DECIMAL(38,0)) AS traffic
 FROM lines WHERE billable GROUP BY ALL"""
+
+CACHE_HIT_RATIO_HOURLY_SQL = _READABLE + """
+SELECT device_node AS node_tag, substr(record_time, 1, 13) || ':00:00' AS hour, count(*) AS n_lines,
+       count(*) FILTER (WHERE is_hit = 'HIT') AS n_hits, CAST(sum(bytes) AS DECIMAL(38,0)) AS bytes,
+       CAST(coalesce(sum(bytes) FILTER (WHERE is_hit = 'HIT'), 0) AS DECIMAL(38,0)) AS hit_bytes,
+       CASE WHEN sum(bytes) <> 0
+            THEN CAST(coalesce(sum(bytes) FILTER (WHERE is_hit = 'HIT'), 0) AS DOUBLE) / CAST(sum(bytes) AS DOUBLE) END
+         AS byte_hit_ratio
+FROM lines WHERE billable GROUP BY ALL"""
+
+STATUS_CLASS_MIX_SQL = _READABLE + """
+SELECT sp_channel, record_time, count(*) AS n_lines,
+       count(*) FILTER (WHERE status // 100 = 2) AS n_2xx, count(*) FILTER (WHERE status // 100 = 3) AS n_3xx,
+       count(*) FILTER (WHERE status // 100 = 4) AS n_4xx, count(*) FILTER (WHERE status // 100 = 5) AS n_5xx,
+       count(*) FILTER (WHERE NOT (floor(status / 100) BETWEEN 2 AND 5)) AS n_other,
+       count(*) FILTER (WHERE status // 100 = 5) / count(*) AS error_rate
+FROM lines GROUP BY ALL"""

@@ -65,6 +65,8 @@ CASES = {
     "raw_log_archive": (jobs.raw_log_archive, sql.RAW_LOG_ARCHIVE_SQL),
     "traffic_metering_backfill": (jobs.traffic_metering_backfill, sql.TRAFFIC_METERING_BACKFILL_SQL),
     "traffic_history_merge": (jobs.traffic_history_merge, sql.TRAFFIC_HISTORY_MERGE_SQL),
+    "cache_hit_ratio_hourly": (batch.cache_hit_ratio_hourly, sql.CACHE_HIT_RATIO_HOURLY_SQL),
+    "status_class_mix": (batch.status_class_mix, sql.STATUS_CLASS_MIX_SQL),
 }
 
 SCALES = ["sf0.001", "odd"]
