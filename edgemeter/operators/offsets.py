@@ -67,14 +67,19 @@ def advance_offsets(offsets: DataFrame, ranges: DataFrame, check: bool = True) -
     """Compare-and-set per partition: move to ``until_offset`` where the stored value is the range start.
 
     Any conflict raises :class:`OffsetConflict` and nothing changes. Rows
-    without a range keep their value. The offset and range tables have one
-    row per partition, so the check collects at most a handful of rows.
+    without a range keep their value. A batch has at most one range per
+    partition, so the ranges are collected once (bounded by the partition
+    count) and joined back as a broadcast table; the upstream work that
+    produced them is not run twice.
     """
+    spark = offsets.sparkSession
+    rows = ranges.select("topic", "partition_num", "from_offset", "until_offset").collect()
+    small = spark.createDataFrame(rows, "topic string, partition_num int, from_offset bigint, until_offset bigint")
     if check:
-        bad = offset_conflicts(offsets, ranges).limit(20).collect()
+        bad = offset_conflicts(offsets, small).limit(20).collect()
         if bad:
             raise OffsetConflict(f"offset update refused: {[r.asDict() for r in bad]}")
-    r = small_side(ranges.select("topic", "partition_num", F.col("from_offset").alias("_start"), "until_offset"))
+    r = F.broadcast(small.select("topic", "partition_num", F.col("from_offset").alias("_start"), "until_offset"))
     joined = offsets.select("topic", "partition_num", "from_offset").join(r, ["topic", "partition_num"], "left")
     moved = F.when(F.col("_start") == F.col("from_offset"), F.col("until_offset")).otherwise(F.col("from_offset"))
     return joined.select("topic", "partition_num", moved.alias("from_offset"))

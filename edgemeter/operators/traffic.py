@@ -20,7 +20,6 @@ from edgemeter.operators.logs import billable_bytes_expr, is_billable, parse_log
 from edgemeter.schemas import ENVELOPE, LOG_TOPIC, MESSAGE_KEY
 from edgemeter.functions.buckets import record_time as record_time_expr
 from edgemeter.sources.messages import dedup_messages, read_assigned
-from edgemeter.sources.offsets import small_side
 
 DAY_BUCKETS = 86400 // BUCKET_SECONDS
 
@@ -121,11 +120,13 @@ def channel_daily_traffic(lines: DataFrame) -> DataFrame:
 def channel_traffic_share_daily(lines: DataFrame) -> DataFrame:
     """Each channel's share of the day's billable bytes; null when the day total is 0.
 
-    Day totals are a small aggregate (one row per day) joined back on the date.
+    Day totals are a small aggregate (one row per day) joined back on the
+    date. The join is left to adaptive execution, which broadcasts the totals
+    once their real size is known, without computing them twice.
     """
     daily = channel_daily_traffic(lines)
     totals = daily.groupBy("record_date").agg(F.sum("traffic").alias("_day_total"))
-    joined = daily.join(small_side(totals), "record_date")
+    joined = daily.join(totals, "record_date")
     share = F.when(
         F.col("_day_total") != 0, F.col("traffic").cast("double") / F.col("_day_total").cast("double")
     )
