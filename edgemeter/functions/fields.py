@@ -51,6 +51,20 @@ def typed_field(text: Column, type_name: str, finite: bool = False) -> Column:
     return F.when(text == MISSING, F.lit(0).cast(type_name)).otherwise(parsed)
 
 
+def double_text_ok(text: Column) -> Column:
+    """Whether a double field is ``-`` or a valid literal; needs no cast.
+
+    Every text matching the pattern parses (overflow gives an infinity, which
+    is allowed outside the event time), so validity alone is a pattern test.
+    """
+    return (text == MISSING) | text.rlike(DOUBLE_PATTERN)
+
+
+def double_value(text: Column) -> Column:
+    """The value of a double field already known to be valid."""
+    return F.when(text == MISSING, F.lit(0.0)).otherwise(text.try_cast("double"))
+
+
 def field_rule_is_finite(name: str) -> bool:
     """The event time must be a finite number; other doubles may be NaN or infinite."""
     return name == "msec"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgemeter.functions.buckets import record_date, record_time
-from edgemeter.functions.fields import field_rule_is_finite, split_fields, typed_field
+from edgemeter.functions.fields import double_text_ok, double_value, field_rule_is_finite, split_fields, typed_field
 from edgemeter.schemas import ENVELOPE, LOG_FIELD_NAMES, LOG_FIELDS, N_LOG_FIELDS, NUMERIC_POSITIONS
 
 FIELD_COUNT = "field_count"
@@ -53,26 +53,40 @@ def typed_lines(messages: DataFrame) -> DataFrame:
     keep = [c for c in (*ENVELOPE, "value") if c in messages.columns]
     split = split_log_fields(messages.select(*keep))
     fields = F.col("fields")
-    numbers = F.struct(
-        *[
-            typed_field(F.get(fields, pos), LOG_FIELDS[pos][1], field_rule_is_finite(LOG_FIELDS[pos][0])).alias(
-                LOG_FIELDS[pos][0]
-            )
-            for pos in NUMERIC_POSITIONS
-        ]
-    )
-    with_numbers = _once(split, numbers, "num", [*keep, "fields", "n_fields"])
+
+    def cast_inside(name: str, kind: str) -> bool:
+        # Integers need their cast to check the range, and the event time to check
+        # it is finite; other doubles only need a pattern test before the barrier.
+        return kind != "double" or field_rule_is_finite(name)
+
+    checks = []
+    for pos in NUMERIC_POSITIONS:
+        name, kind = LOG_FIELDS[pos]
+        text = F.get(fields, pos)
+        if cast_inside(name, kind):
+            checks.append(typed_field(text, kind, field_rule_is_finite(name)).alias(name))
+        else:
+            checks.append(double_text_ok(text).alias(name))
+    with_numbers = _once(split, F.struct(*checks), "num", [*keep, "fields", "n_fields"])
     numeric_ok = F.lit(True)
     for pos in NUMERIC_POSITIONS:
-        numeric_ok = numeric_ok & F.col(f"num.{LOG_FIELDS[pos][0]}").isNotNull()
+        name, kind = LOG_FIELDS[pos]
+        ok = F.col(f"num.{name}").isNotNull() if cast_inside(name, kind) else F.col(f"num.{name}")
+        numeric_ok = numeric_ok & ok
     reason = (
         F.when(F.col("n_fields").isNull() | (F.col("n_fields") != N_LOG_FIELDS), F.lit(FIELD_COUNT))
         .when(~numeric_ok, F.lit(BAD_NUMBER))
     )
-    columns = [
-        F.col(f"num.{name}").alias(name) if kind != "string" else F.get(fields, pos).alias(name)
-        for pos, (name, kind) in enumerate(LOG_FIELDS)
-    ]
+
+    def column(pos: int, name: str, kind: str) -> Column:
+        if kind == "string":
+            return F.get(fields, pos).alias(name)
+        if cast_inside(name, kind):
+            return F.col(f"num.{name}").alias(name)
+        # Cast after the barrier: only jobs that read this field pay for it.
+        return F.when(F.col(f"num.{name}"), double_value(F.get(fields, pos))).alias(name)
+
+    columns = [column(pos, name, kind) for pos, (name, kind) in enumerate(LOG_FIELDS)]
     return with_numbers.select(*keep, "fields", "n_fields", *columns, reason.alias("reason"))
 
 
