@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from edgemeter.functions.buckets import BUCKET_SECONDS, bucket_start, hour_of, record_date, utc_text
 from edgemeter.functions.ids import submit_id
-from edgemeter.operators.logs import billable_bytes_expr, is_billable, parse_logs
+from edgemeter.operators.logs import billable_bytes_expr, is_billable, parse_logs, typed_lines
 from edgemeter.schemas import ENVELOPE, LOG_TOPIC, MESSAGE_KEY
 from edgemeter.functions.buckets import record_time as record_time_expr
 from edgemeter.sources.messages import dedup_messages, read_assigned
@@ -55,6 +55,45 @@ def metered(messages: DataFrame) -> DataFrame:
     return dedup_messages(lines)
 
 
+def classified_lines(messages: DataFrame) -> DataFrame:
+    """Every message once per row, classified in one parse pass.
+
+    Columns: the envelope, ``reason`` (null when valid), ``n_fields``, the raw
+    ``value`` kept only for rejected messages, and for valid lines the
+    channel, node, event time, bucket, billable bytes and ``billable`` flag.
+    A micro-batch persists this narrow frame and derives its offset ranges,
+    traffic and dead-letter rows from it without parsing twice.
+    """
+    envelope = [c for c in ENVELOPE if c in messages.columns]
+    typed = typed_lines(messages)
+    valid = F.col("reason").isNull()
+    return typed.select(
+        *envelope,
+        "reason",
+        "n_fields",
+        F.when(~valid, F.col("value")).alias("value"),
+        "sp_channel",
+        "device_node",
+        "msec",
+        F.when(valid, record_time_expr(F.col("msec"))).alias("record_time"),
+        F.when(valid, billable_bytes_expr()).alias("bytes"),
+        (valid & is_billable(F.col("request_method"), F.col("segment_type"))).alias("billable"),
+    )
+
+
+def metered_from_classified(lines: DataFrame) -> DataFrame:
+    """Billable lines of a classified frame, each message once."""
+    envelope = [c for c in ENVELOPE if c in lines.columns]
+    billed = lines.where("billable").select(*envelope, "sp_channel", "device_node", "msec", "record_time", "bytes")
+    return dedup_messages(billed)
+
+
+def rejects_from_classified(lines: DataFrame) -> DataFrame:
+    """Dead-letter rows of a classified frame, each message once."""
+    envelope = [c for c in ENVELOPE if c in lines.columns]
+    return dedup_messages(lines.where(F.col("reason").isNotNull()).select(*envelope, "value", "reason", "n_fields"))
+
+
 def node_traffic(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Billable bytes per channel, node and five-minute bucket (plus ``by`` keys)."""
     return lines.groupBy(*by, "sp_channel", F.col("device_node").alias("node_tag"), "record_time").agg(

@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edgemeter.functions.ids import submit_id_value
-from edgemeter.operators.logs import fail_on_rejects, rejected_lines
+from edgemeter.operators.logs import fail_on_rejects
 from edgemeter.operators.offsets import OFFSET_BLOCK, OffsetConflict, offset_ranges
-from edgemeter.operators.traffic import metered, node_traffic, stamp_batch
+from edgemeter.operators.traffic import (
+    classified_lines,
+    metered_from_classified,
+    node_traffic,
+    rejects_from_classified,
+    stamp_batch,
+)
 from edgemeter.schemas import LOG_TOPIC
 from edgemeter.sinks.store import TrafficStore
 from edgemeter.sources.messages import dedup_messages, read_assigned
@@ -54,25 +60,25 @@ def meter_batch(
     """
     sid = submit_id_value(batch_ms, seq)
     stored = store.offsets()
-    readable = read_assigned(spread(batch), stored, topic).persist()
+    lines = classified_lines(read_assigned(spread(batch), stored, topic)).persist()
     try:
-        ranges = offset_ranges(readable, stored).collect()
+        ranges = offset_ranges(lines, stored).collect()
         if not ranges:
             return BatchResult(sid, 0, 0, True)
         if not allow_gaps:
-            firsts = readable.groupBy("topic", "partition_num").agg(F.min("msg_offset").alias("first")).collect()
+            firsts = lines.groupBy("topic", "partition_num").agg(F.min("msg_offset").alias("first")).collect()
             start = {(r["topic"], r["partition_num"]): r["from_offset"] for r in ranges}
             late = [r for r in firsts if r["first"] > start[(r["topic"], r["partition_num"])]]
             if late:
                 raise OffsetConflict(f"messages missing before the first read offset: {[r.asDict() for r in late]}")
-        rejects = dedup_messages(rejected_lines(readable))
+        rejects = rejects_from_classified(lines)
         if on_error == "fail":
             fail_on_rejects(rejects)
-        traffic = stamp_batch(node_traffic(metered(readable)), batch_ms, seq)
+        traffic = stamp_batch(node_traffic(metered_from_classified(lines)), batch_ms, seq)
         n_rows = store.commit(traffic, rejects, ranges, sid)
         return BatchResult(sid, sum(r["n_messages"] for r in ranges), n_rows, False)
     finally:
-        readable.unpersist()
+        lines.unpersist()
 
 
 def run_traffic_stream(
