@@ -120,3 +120,19 @@ def test_capped_batches_number_offsets_in_order(spark, landed, cap, block):
         for rank, o in enumerate(offs):
             expected[(part, o)] = rank // cap + 1
     assert got == expected
+
+
+def test_approximate_p95_lies_within_the_rank_window(spark, data_dir):
+    import os
+
+    from edgemeter.operators.traffic import _daily_rates, channel_p95_bandwidth_approx
+    from edgemeter.plans import batch
+
+    channel_rows = batch.channel_traffic_5min(spark, os.path.join(data_dir, "sf0.01")).persist()
+    exact = {(r.sp_channel, r.record_date): r.rates for r in _daily_rates(channel_rows).collect()}
+    approx = channel_p95_bandwidth_approx(channel_rows).collect()
+    assert {(r.sp_channel, r.record_date) for r in approx} == set(exact)
+    for r in approx:
+        rates = exact[(r.sp_channel, r.record_date)]
+        assert len(rates) == 288
+        assert rates[270] <= r.p95_bps <= rates[276]
