@@ -9,6 +9,9 @@ that reads them.
 
 from __future__ import annotations
 
+import functools
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +29,19 @@ def _once(df: DataFrame, expr: Column, name: str, keep: list[str]) -> DataFrame:
     return df.select(*keep, F.explode(F.array(expr)).alias(name))
 
 
+@functools.lru_cache(maxsize=4)
+def _split_expressions(jvm_key: int) -> tuple[Column, Column]:
+    """The split of ``value`` and the field count of ``fields``, built once per JVM."""
+    n_fields = F.when(F.col("fields").isNotNull(), F.size("fields").try_cast("int")).alias("n_fields")
+    return split_fields(F.col("value")), n_fields
+
+
 def split_log_fields(messages: DataFrame) -> DataFrame:
     """Add ``fields`` (the split line) and ``n_fields`` to every message row."""
     keep = [c for c in messages.columns]
-    split = _once(messages, split_fields(F.col("value")), "fields", keep)
-    return split.withColumn("n_fields", F.size("fields").try_cast("int")).withColumn(
-        "n_fields", F.when(F.col("fields").isNotNull(), F.col("n_fields"))
-    )
+    split_expr, n_fields = _split_expressions(id(messages.sparkSession._jvm))
+    split = _once(messages, split_expr, "fields", keep)
+    return split.select("*", n_fields)
 
 
 def well_formed(messages: DataFrame) -> DataFrame:
@@ -41,53 +50,73 @@ def well_formed(messages: DataFrame) -> DataFrame:
     return split.where(F.col("n_fields") == N_LOG_FIELDS).select(*messages.columns)
 
 
-def typed_lines(messages: DataFrame) -> DataFrame:
-    """Envelope, raw value, field count, the 39 typed fields and ``reason``.
+@dataclass(frozen=True)
+class _LineExpressions:
+    numbers: Column
+    reason: Column
+    columns: tuple[Column, ...]
 
-    ``reason`` is null for a valid line, ``field_count`` when the value is null
-    or does not hold exactly 39 fields, else ``bad_number`` when a numeric
-    field breaks its rule. Typed numeric fields are null where invalid.
-    Only the 15 numbers are typed behind the evaluate-once barrier (a small
-    fixed-width struct); text fields are read straight from the split array.
-    """
-    keep = [c for c in (*ENVELOPE, "value") if c in messages.columns]
-    split = split_log_fields(messages.select(*keep))
-    fields = F.col("fields")
 
-    def cast_inside(name: str, kind: str) -> bool:
-        # Integers need their cast to check the range, and the event time to check
-        # it is finite; other doubles only need a pattern test before the barrier.
-        return kind != "double" or field_rule_is_finite(name)
+def _cast_inside(name: str, kind: str) -> bool:
+    # Integers need their cast to check the range, and the event time to check
+    # it is finite; other doubles only need a pattern test before the barrier.
+    return kind != "double" or field_rule_is_finite(name)
+
 
+@functools.lru_cache(maxsize=4)
+def _line_expressions(jvm_key: int) -> _LineExpressions:
+    """The typing expressions of a line, built once per JVM.
+
+    They are plain unresolved column expressions over ``fields``,
+    ``n_fields`` and ``num``; building them takes thousands of calls into
+    the JVM, so they are reused by every job instead of rebuilt.
+    """
+    fields = F.col("fields")
     checks = []
     for pos in NUMERIC_POSITIONS:
         name, kind = LOG_FIELDS[pos]
         text = F.get(fields, pos)
-        if cast_inside(name, kind):
+        if _cast_inside(name, kind):
             checks.append(typed_field(text, kind, field_rule_is_finite(name)).alias(name))
         else:
             checks.append(double_text_ok(text).alias(name))
-    with_numbers = _once(split, F.struct(*checks), "num", [*keep, "fields", "n_fields"])
     numeric_ok = F.lit(True)
     for pos in NUMERIC_POSITIONS:
         name, kind = LOG_FIELDS[pos]
-        ok = F.col(f"num.{name}").isNotNull() if cast_inside(name, kind) else F.col(f"num.{name}")
+        ok = F.col(f"num.{name}").isNotNull() if _cast_inside(name, kind) else F.col(f"num.{name}")
         numeric_ok = numeric_ok & ok
     reason = (
         F.when(F.col("n_fields").isNull() | (F.col("n_fields") != N_LOG_FIELDS), F.lit(FIELD_COUNT))
         .when(~numeric_ok, F.lit(BAD_NUMBER))
+        .alias("reason")
     )
 
     def column(pos: int, name: str, kind: str) -> Column:
         if kind == "string":
             return F.get(fields, pos).alias(name)
-        if cast_inside(name, kind):
+        if _cast_inside(name, kind):
             return F.col(f"num.{name}").alias(name)
         # Cast after the barrier: only jobs that read this field pay for it.
         return F.when(F.col(f"num.{name}"), double_value(F.get(fields, pos))).alias(name)
 
-    columns = [column(pos, name, kind) for pos, (name, kind) in enumerate(LOG_FIELDS)]
-    return with_numbers.select(*keep, "fields", "n_fields", *columns, reason.alias("reason"))
+    columns = tuple(column(pos, name, kind) for pos, (name, kind) in enumerate(LOG_FIELDS))
+    return _LineExpressions(F.struct(*checks), reason, columns)
+
+
+def typed_lines(messages: DataFrame) -> DataFrame:
+    """Envelope, raw value, field count, the 39 typed fields and ``reason``.
+
+    ``reason`` is null for a valid line, ``field_count`` when the value is null
+    or does not hold exactly 39 fields, else ``bad_number`` when a numeric
+    field breaks its rule. Typed numeric fields are null where invalid.
+    Only the 15 numbers are checked behind the evaluate-once barrier (a small
+    fixed-width struct); text fields are read straight from the split array.
+    """
+    keep = [c for c in (*ENVELOPE, "value") if c in messages.columns]
+    split = split_log_fields(messages.select(*keep))
+    exprs = _line_expressions(id(messages.sparkSession._jvm))
+    with_numbers = _once(split, exprs.numbers, "num", [*keep, "fields", "n_fields"])
+    return with_numbers.select(*keep, "fields", "n_fields", *exprs.columns, exprs.reason)
 
 
 def parse_logs(messages: DataFrame, on_error: str = "reject") -> DataFrame:

@@ -9,9 +9,10 @@ in one task: only its per-task partial sums do.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgemeter.functions.buckets import BUCKET_SECONDS, bucket_start, hour_of, record_date, utc_text
@@ -24,6 +25,16 @@ from edgemeter.sources.messages import dedup_messages, read_assigned
 DAY_BUCKETS = 86400 // BUCKET_SECONDS
 
 
+@functools.lru_cache(maxsize=4)
+def _metering_expressions(jvm_key: int) -> tuple[Column, Column, Column]:
+    """Billing filter, bucket text and billable bytes over parsed columns, built once per JVM."""
+    return (
+        is_billable(F.col("request_method"), F.col("segment_type")),
+        record_time_expr(F.col("msec")),
+        billable_bytes_expr(),
+    )
+
+
 def valid_lines(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Valid lines, each message key once, narrowed to ``columns`` plus the envelope."""
     envelope = [c for c in ENVELOPE if c in messages.columns]
@@ -43,14 +54,9 @@ def metered(messages: DataFrame) -> DataFrame:
     narrow result crosses the de-duplication shuffle.
     """
     envelope = [c for c in ENVELOPE if c in messages.columns]
-    logs = parse_logs(messages)
-    lines = logs.where(is_billable(F.col("request_method"), F.col("segment_type"))).select(
-        *envelope,
-        "sp_channel",
-        "device_node",
-        "msec",
-        record_time_expr(F.col("msec")).alias("record_time"),
-        billable_bytes_expr().alias("bytes"),
+    billed, bucket, nbytes = _metering_expressions(id(messages.sparkSession._jvm))
+    lines = parse_logs(messages).where(billed).select(
+        *envelope, "sp_channel", "device_node", "msec", bucket.alias("record_time"), nbytes.alias("bytes")
     )
     return dedup_messages(lines)
 
@@ -65,6 +71,7 @@ def classified_lines(messages: DataFrame) -> DataFrame:
     traffic and dead-letter rows from it without parsing twice.
     """
     envelope = [c for c in ENVELOPE if c in messages.columns]
+    billed, bucket, nbytes = _metering_expressions(id(messages.sparkSession._jvm))
     typed = typed_lines(messages)
     valid = F.col("reason").isNull()
     return typed.select(
@@ -75,9 +82,9 @@ def classified_lines(messages: DataFrame) -> DataFrame:
         "sp_channel",
         "device_node",
         "msec",
-        F.when(valid, record_time_expr(F.col("msec"))).alias("record_time"),
-        F.when(valid, billable_bytes_expr()).alias("bytes"),
-        (valid & is_billable(F.col("request_method"), F.col("segment_type"))).alias("billable"),
+        F.when(valid, bucket).alias("record_time"),
+        F.when(valid, nbytes).alias("bytes"),
+        (valid & billed).alias("billable"),
     )
 
 
