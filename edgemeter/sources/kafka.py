@@ -46,25 +46,36 @@ def envelope(raw: DataFrame) -> DataFrame:
 
 
 def read_assigned_stream(
-    spark: SparkSession, servers: str, offsets: DataFrame, max_offsets_per_trigger: int | None = None
+    spark: SparkSession,
+    servers: str,
+    offsets: DataFrame,
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Stream the partitions listed in ``offsets`` from their stored offsets.
 
     The offset table has one row per partition, so collecting it is bounded.
+    ``min_partitions`` (default: the cluster's parallelism) lets Spark split
+    large offset ranges, so a hot topic partition is parsed by several tasks
+    instead of one.
     """
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
     reader = reader.options(**assign_options(offsets.collect()))
+    reader = reader.option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return envelope(reader.load())
 
 
-def read_subscribed_stream(spark: SparkSession, servers: str, topics: Iterable[str]) -> DataFrame:
-    """Stream every partition of the named topics."""
+def read_subscribed_stream(
+    spark: SparkSession, servers: str, topics: Iterable[str], min_partitions: int | None = None
+) -> DataFrame:
+    """Stream every partition of the named topics, splitting large offset ranges over tasks."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", "latest")
+        .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
     )
     return envelope(reader.load())
