@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from edgemeter.schemas import LOG_FIELDS
 
 # Integer text: optional sign and digits only, no spaces.
 INT_PATTERN = r"\A[+-]?[0-9]+\z"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from edgemeter.functions.buckets import BUCKET_SECONDS, bucket_start, hour_of, record_date, utc_text
 from edgemeter.functions.ids import submit_id
 from edgemeter.operators.logs import billable_bytes_expr, is_billable, parse_logs, typed_lines
-from edgemeter.schemas import ENVELOPE, LOG_TOPIC, MESSAGE_KEY
+from edgemeter.schemas import ENVELOPE, LOG_TOPIC
 from edgemeter.functions.buckets import record_time as record_time_expr
 from edgemeter.sources.messages import dedup_messages, read_assigned
 

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemeter.operators import logs, samples
-from edgemeter.operators.traffic import merge_partials, metered, node_traffic_partials
+from edgemeter.operators.traffic import metered, node_traffic_partials
 from edgemeter.plans import batch
 from edgemeter.schemas import LOG_TOPIC, MESSAGE_KEY
 from edgemeter.session import run_folder
 from edgemeter.sinks.store import TrafficStore
 from edgemeter.sinks.tables import archive_logs, publish_messages, upsert_totals, write_dead_letters
-from edgemeter.sources.messages import read_assigned
 from edgemeter.streaming.metering import meter_batch, run_backfill
 
 

@@ -11,7 +11,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgemeter.schemas import MESSAGE_KEY
 from edgemeter.sources.offsets import small_side
 
 
