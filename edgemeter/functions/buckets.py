@@ -44,6 +44,21 @@ def utc_text(epoch_seconds: Column) -> Column:
     )
 
 
+def hour_start(bucket: Column) -> Column:
+    """Start of the UTC hour holding a bucket, in epoch seconds."""
+    return bucket - F.pmod(bucket, F.lit(3600))
+
+
+def day_start(bucket: Column) -> Column:
+    """Start of the UTC day holding a bucket, in epoch seconds."""
+    return bucket - F.pmod(bucket, F.lit(SECONDS_PER_DAY))
+
+
+def date_text(epoch_seconds: Column) -> Column:
+    """The UTC date of epoch seconds as ``yyyy-MM-dd``."""
+    return F.substring(utc_text(epoch_seconds), 1, 10)
+
+
 def record_time(msec: Column, seconds: int = BUCKET_SECONDS) -> Column:
     """The bucket of an event time as UTC text, e.g. ``2024-01-01 00:05:00``."""
     return utc_text(bucket_start(msec, seconds))

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgemeter.functions.buckets import BUCKET_SECONDS, bucket_start, record_date, record_time, utc_text
+from edgemeter.functions.buckets import (
+    BUCKET_SECONDS,
+    bucket_start,
+    date_text,
+    day_start,
+    record_date,
+    record_time,
+    utc_text,
+)
 from edgemeter.functions.ids import batch_ms_of, sequence_of, submit_id
 from edgemeter.operators.logs import is_billable, billable_bytes_expr, typed_lines
 from edgemeter.operators.offsets import OFFSET_BLOCK, previous_offsets
@@ -136,7 +144,7 @@ def unbilled_traffic(logs: DataFrame) -> DataFrame:
 
 def epoch_bucket_lines(lines: DataFrame) -> DataFrame:
     """Billable traffic billed to the 1970 bucket (missing or near-zero event time)."""
-    epoch = lines.where(F.col("record_time") == "1970-01-01 00:00:00")
+    epoch = lines.where(F.col("bucket") == 0)
     return epoch.groupBy("sp_channel", F.col("device_node").alias("node_tag")).agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("bytes").cast("decimal(38,0)").alias("traffic")
     )
@@ -191,11 +199,11 @@ def channel_name_variants(logs: DataFrame) -> DataFrame:
 
 def channel_node_counts(lines: DataFrame) -> DataFrame:
     """Distinct nodes and billable lines per channel and day."""
-    day = record_date(F.col("record_time")).alias("record_date")
-    per_node = lines.groupBy("sp_channel", day, "device_node").agg(F.count(F.lit(1)).alias("_n"))
-    return per_node.groupBy("sp_channel", "record_date").agg(
-        F.count(F.lit(1)).alias("n_nodes"), F.sum("_n").alias("n_lines")
+    per_node = lines.groupBy("sp_channel", day_start(F.col("bucket")).alias("_day"), "device_node").agg(
+        F.count(F.lit(1)).alias("_n")
     )
+    per_day = per_node.groupBy("sp_channel", "_day").agg(F.count(F.lit(1)).alias("n_nodes"), F.sum("_n").alias("n_lines"))
+    return per_day.select("sp_channel", date_text(F.col("_day")).alias("record_date"), "n_nodes", "n_lines")
 
 
 def approx_distinct_clients_per_node(logs: DataFrame, rsd: float = 0.01) -> DataFrame:

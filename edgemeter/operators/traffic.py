@@ -15,11 +15,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgemeter.functions.buckets import BUCKET_SECONDS, bucket_start, hour_of, record_date, utc_text
+from edgemeter.functions.buckets import (
+    BUCKET_SECONDS,
+    bucket_start,
+    date_text,
+    day_start,
+    hour_start,
+    record_date,
+    utc_text,
+)
 from edgemeter.functions.ids import submit_id
 from edgemeter.operators.logs import billable_bytes_expr, is_billable, parse_logs, typed_lines
 from edgemeter.schemas import ENVELOPE, LOG_TOPIC
-from edgemeter.functions.buckets import record_time as record_time_expr
 from edgemeter.sources.messages import dedup_messages, read_assigned
 
 DAY_BUCKETS = 86400 // BUCKET_SECONDS
@@ -27,10 +34,10 @@ DAY_BUCKETS = 86400 // BUCKET_SECONDS
 
 @functools.lru_cache(maxsize=4)
 def _metering_expressions(jvm_key: int) -> tuple[Column, Column, Column]:
-    """Billing filter, bucket text and billable bytes over parsed columns, built once per JVM."""
+    """Billing filter, bucket start and billable bytes over parsed columns, built once per JVM."""
     return (
         is_billable(F.col("request_method"), F.col("segment_type")),
-        record_time_expr(F.col("msec")),
+        bucket_start(F.col("msec")),
         billable_bytes_expr(),
     )
 
@@ -51,12 +58,14 @@ def metered(messages: DataFrame) -> DataFrame:
     """Billable lines, each message once: envelope, channel, node, bucket, bytes.
 
     Typing, the billing filter and the byte arithmetic run map-side; only the
-    narrow result crosses the de-duplication shuffle.
+    narrow result crosses the de-duplication shuffle. The bucket travels as
+    its start in epoch seconds (a ``bigint``); aggregates format it as text
+    once per group, after they have shrunk the data.
     """
     envelope = [c for c in ENVELOPE if c in messages.columns]
     billed, bucket, nbytes = _metering_expressions(id(messages.sparkSession._jvm))
     lines = parse_logs(messages).where(billed).select(
-        *envelope, "sp_channel", "device_node", "msec", bucket.alias("record_time"), nbytes.alias("bytes")
+        *envelope, "sp_channel", "device_node", bucket.alias("bucket"), nbytes.alias("bytes")
     )
     return dedup_messages(lines)
 
@@ -66,7 +75,7 @@ def classified_lines(messages: DataFrame) -> DataFrame:
 
     Columns: the envelope, ``reason`` (null when valid), ``n_fields``, the raw
     ``value`` kept only for rejected messages, and for valid lines the
-    channel, node, event time, bucket, billable bytes and ``billable`` flag.
+    channel, node, bucket start, billable bytes and ``billable`` flag.
     A micro-batch persists this narrow frame and derives its offset ranges,
     traffic and dead-letter rows from it without parsing twice.
     """
@@ -81,8 +90,7 @@ def classified_lines(messages: DataFrame) -> DataFrame:
         F.when(~valid, F.col("value")).alias("value"),
         "sp_channel",
         "device_node",
-        "msec",
-        F.when(valid, bucket).alias("record_time"),
+        F.when(valid, bucket).alias("bucket"),
         F.when(valid, nbytes).alias("bytes"),
         (valid & billed).alias("billable"),
     )
@@ -91,7 +99,7 @@ def classified_lines(messages: DataFrame) -> DataFrame:
 def metered_from_classified(lines: DataFrame) -> DataFrame:
     """Billable lines of a classified frame, each message once."""
     envelope = [c for c in ENVELOPE if c in lines.columns]
-    billed = lines.where("billable").select(*envelope, "sp_channel", "device_node", "msec", "record_time", "bytes")
+    billed = lines.where("billable").select(*envelope, "sp_channel", "device_node", "bucket", "bytes")
     return dedup_messages(billed)
 
 
@@ -103,9 +111,10 @@ def rejects_from_classified(lines: DataFrame) -> DataFrame:
 
 def node_traffic(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Billable bytes per channel, node and five-minute bucket (plus ``by`` keys)."""
-    return lines.groupBy(*by, "sp_channel", F.col("device_node").alias("node_tag"), "record_time").agg(
+    per_key = lines.groupBy(*by, "sp_channel", F.col("device_node").alias("node_tag"), "bucket").agg(
         F.sum("bytes").alias("traffic")
     )
+    return per_key.select(*by, "sp_channel", "node_tag", utc_text(F.col("bucket")).alias("record_time"), "traffic")
 
 
 def fill_defaults(traffic: DataFrame) -> DataFrame:
@@ -151,16 +160,18 @@ def channel_traffic_5min(lines: DataFrame) -> DataFrame:
 
 def node_traffic_hourly(lines: DataFrame) -> DataFrame:
     """Bytes per channel, node and hour (twelve five-minute buckets)."""
-    return lines.groupBy(
-        "sp_channel", F.col("device_node").alias("node_tag"), hour_of(F.col("record_time")).alias("hour")
+    per_hour = lines.groupBy(
+        "sp_channel", F.col("device_node").alias("node_tag"), hour_start(F.col("bucket")).alias("_hour")
     ).agg(F.sum("bytes").alias("traffic"))
+    return per_hour.select("sp_channel", "node_tag", utc_text(F.col("_hour")).alias("hour"), "traffic")
 
 
 def channel_daily_traffic(lines: DataFrame) -> DataFrame:
     """Daily bytes and billable line count per channel."""
-    return lines.groupBy("sp_channel", record_date(F.col("record_time")).alias("record_date")).agg(
+    per_day = lines.groupBy("sp_channel", day_start(F.col("bucket")).alias("_day")).agg(
         F.sum("bytes").alias("traffic"), F.count(F.lit(1)).alias("n_lines")
     )
+    return per_day.select("sp_channel", date_text(F.col("_day")).alias("record_date"), "traffic", "n_lines")
 
 
 def channel_traffic_share_daily(lines: DataFrame) -> DataFrame:
@@ -186,9 +197,11 @@ def top_nodes_per_channel_daily(lines: DataFrame, k: int = 10) -> DataFrame:
     row per node, and Spark's group-limit pushes a partial top-k below the
     shuffle.
     """
-    per_node = lines.groupBy(
-        "sp_channel", record_date(F.col("record_time")).alias("record_date"), F.col("device_node").alias("node_tag")
-    ).agg(F.sum("bytes").alias("traffic"))
+    per_node = (
+        lines.groupBy("sp_channel", day_start(F.col("bucket")).alias("_day"), F.col("device_node").alias("node_tag"))
+        .agg(F.sum("bytes").alias("traffic"))
+        .select("sp_channel", date_text(F.col("_day")).alias("record_date"), "node_tag", "traffic")
+    )
     w = Window.partitionBy("sp_channel", "record_date").orderBy(F.col("traffic").desc(), F.col("node_tag").asc())
     ranked = per_node.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select(
@@ -261,7 +274,7 @@ def node_missing_buckets(lines: DataFrame) -> DataFrame:
     missing buckets are generated.
     """
     active = (
-        lines.select(F.col("device_node").alias("node_tag"), bucket_start(F.col("msec")).alias("b"))
+        lines.select(F.col("device_node").alias("node_tag"), F.col("bucket").alias("b"))
         .where(F.col("b") > 0)
         .distinct()
     )
@@ -279,10 +292,10 @@ def node_missing_buckets(lines: DataFrame) -> DataFrame:
 
 def late_partial_buckets(lines: DataFrame) -> DataFrame:
     """Keys whose billable lines arrived in more than one batch."""
-    per_batch = lines.groupBy("sp_channel", "device_node", "record_time", "batch_ms").agg(
-        F.sum("bytes").alias("_bytes")
-    )
-    merged = per_batch.groupBy("sp_channel", F.col("device_node").alias("node_tag"), "record_time").agg(
+    per_batch = lines.groupBy("sp_channel", "device_node", "bucket", "batch_ms").agg(F.sum("bytes").alias("_bytes"))
+    merged = per_batch.groupBy(
+        "sp_channel", F.col("device_node").alias("node_tag"), utc_text(F.col("bucket")).alias("record_time")
+    ).agg(
         F.sum("_bytes").cast("decimal(38,0)").alias("traffic"),
         F.count(F.lit(1)).alias("n_batches"),
         F.min("batch_ms").alias("first_batch_ms"),
