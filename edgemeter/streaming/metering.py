@@ -10,6 +10,7 @@ stream restarted without its checkpoint never counts a message twice.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,13 +95,22 @@ def run_traffic_stream(
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"processingTime": "10 seconds"}`` or ``{"availableNow": True}``). The
     batch time is the micro-batch's own timestamp, which Spark keeps in its
-    offset log, so a replayed batch gets the same submit id.
+    offset log, so a replayed batch gets the same submit id. On the first
+    batch of each UTC day the store folds the previous days' commit records
+    into an offset snapshot, so offset reads stay small however long the
+    stream runs.
     """
     stamped = messages.where(F.col("topic") == topic).withColumn(
         "_batch_time", F.unix_millis(F.current_timestamp())
     )
 
+    compacted_on: list[str] = []
+
     def process(batch_df: DataFrame, batch_id: int) -> None:
+        today = datetime.now(timezone.utc).strftime("%Y-%m-%d")
+        if compacted_on[-1:] != [today]:
+            store.compact()
+            compacted_on.append(today)
         first = batch_df.select("_batch_time").limit(1).collect()
         if not first:
             return
