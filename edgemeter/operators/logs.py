@@ -2,9 +2,10 @@
 
 Every operator is a plain ``DataFrame -> DataFrame`` function, so batch jobs
 and streaming micro-batches share them. Lines are split exactly once and
-typed exactly once: each stage sits behind a one-element ``explode``, which
-keeps the optimizer from copying the split or the casts into every filter
-that reads them.
+their numeric fields checked exactly once: each stage sits behind a
+one-element ``explode``, which keeps the optimizer from copying the split or
+the casts into every filter that reads them. The column expressions are
+built once per JVM and reused by every job.
 """
 
 from __future__ import annotations

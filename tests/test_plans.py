@@ -46,3 +46,13 @@ def test_dedup_and_grouping_are_hash_aggregates(spark, folder):
     for job in (batch.node_traffic_5min, batch.parse_access_logs, batch.duplicate_deliveries):
         text = plan_text(job(spark, folder))
         assert "SortAggregate" not in text
+
+
+def test_flagship_shuffles_narrow_rows(spark, folder):
+    df = batch.node_traffic_5min(spark, folder)
+    df.write.format("noop").mode("overwrite").save()
+    text = plan_text(df)
+    hashed = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert hashed, text
+    for line in hashed:
+        assert "value#" not in line and "record_time#" not in line and "msec#" not in line
