@@ -100,3 +100,33 @@ def test_stream_with_restart_and_lost_checkpoint_counts_once(spark):
     merged = {r.node_tag: int(r.traffic) for r in merge_partials(store.traffic()).collect()}
     assert merged == {"node1": 900, "node2": 900}
     assert {r.partition_num: r.from_offset for r in store.offsets().collect()} == {0: 9, 1: 9}
+
+
+def test_bandwidth_report_stream_sums_per_batch_and_quarantines(spark):
+    from edgemeter.schemas import SAMPLE_MESSAGES_SCHEMA
+    from edgemeter.streaming.bandwidth import run_bandwidth_stream
+
+    root = run_folder(spark, "report-test")
+    landing = f"{root}/landing"
+
+    def arrive(start, batch_ms, values):
+        # Made-up samples for the test.
+        rows = [("bw_samples", 0, start + i, None, batch_ms, v) for i, v in enumerate(values)]
+        spark.createDataFrame(rows, SAMPLE_MESSAGES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        stream = spark.readStream.schema(SAMPLE_MESSAGES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+        q = run_bandwidth_stream(stream, f"{root}/report", f"{root}/rejects", f"{root}/cp", trigger={"availableNow": True})
+        q.awaitTermination()
+        assert q.exception() is None
+
+    sample = '{"uuid":"u1","sp":"a","bandwidth":1.5,"location":[0,0]}'
+    arrive(0, 60000, [sample, sample, "{bad"])
+    run()
+    arrive(3, 120000, [sample])
+    run()  # restart: only the new arrival is read
+    report = spark.read.parquet(f"{root}/report").collect()
+    assert sorted((r.batch_ms, r.bandwidth) for r in report) == [(60000, 3.0), (120000, 1.5)]
+    assert all(r.value == '{"uuid":"u1","sp":"a","bandwidth":%s,"location":"[0,0]"}' % r.bandwidth for r in report)
+    rejects = spark.read.parquet(f"{root}/rejects").collect()
+    assert [(r.msg_offset, r.reason) for r in rejects] == [(2, "bad_json")]
