@@ -130,3 +130,26 @@ def test_bandwidth_report_stream_sums_per_batch_and_quarantines(spark):
     assert all(r.value == '{"uuid":"u1","sp":"a","bandwidth":%s,"location":"[0,0]"}' % r.bandwidth for r in report)
     rejects = spark.read.parquet(f"{root}/rejects").collect()
     assert [(r.msg_offset, r.reason) for r in rejects] == [(2, "bad_json")]
+
+
+def test_upsert_writes_new_versions_and_append_counts(spark):
+    from decimal import Decimal
+
+    from edgemeter.sinks.tables import append_traffic, upsert_totals
+
+    schema = "submit_id bigint, sp_channel string, node_tag string, record_time string, traffic decimal(38,0)"
+    # Made-up partial rows for the test.
+    first = spark.createDataFrame(
+        [(1, "c", "n", "2024-01-01 00:00:00", Decimal(5)), (1, "c", "m", "2024-01-01 00:00:00", Decimal(1))], schema
+    )
+    second = spark.createDataFrame([(2, "c", "n", "2024-01-01 00:00:00", Decimal(7))], schema)
+    target = run_folder(spark, "totals-test")
+    upsert_totals(spark, first, target, 0)
+    v1 = {(r.node_tag): int(r.traffic) for r in upsert_totals(spark, second, target, 1).collect()}
+    assert v1 == {"n": 12, "m": 1}
+    v0 = {(r.node_tag): int(r.traffic) for r in spark.read.parquet(f"{target}/v=0").collect()}
+    assert v0 == {"n": 5, "m": 1}
+    table = run_folder(spark, "append-test")
+    assert append_traffic(spark, first, table) == 2
+    assert append_traffic(spark, first.unionByName(second), table) == 3
+    assert spark.read.parquet(table).count() == 5
