@@ -57,8 +57,11 @@ def valid_readable_lines(spark: SparkSession, folder: str, columns: list[str]) -
 
 
 def valid_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid samples of every offset once; de-duplicated before parsing narrows nothing,
-    so parse first and drop copies on the parsed (narrow) rows."""
+    """Valid samples, each offset once.
+
+    Parsing runs first and copies are dropped from the parsed rows, which are
+    narrower than the raw JSON text the shuffle would otherwise move.
+    """
     return dedup_messages(samples.parse_samples(sample_messages(spark, folder)))
 
 
