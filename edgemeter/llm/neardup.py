@@ -8,8 +8,9 @@ a pair at the threshold shares none of the 32 bands with a chance of one in 200,
 
 Candidates are confirmed on the full sets, in two passes, so that a large group of copies costs as many
 comparisons as it has members. First every set is compared with the leader of each of its buckets.
-Then only sets that share a bucket but are not yet connected are compared with one another. Copies of one
-text are one set throughout. Links never leave Spark; components grow by exchanging smallest ids.
+Then buckets that still hold unconnected sets are searched through an index of their shingles, in blocks
+of bounded size, which finds every link between unconnected sets without listing pairs. Copies of one text
+are one set throughout. Links never leave Spark; components grow by exchanging smallest ids.
 
 Defined results: texts without words, and null texts, have no shingles and link with nothing; a text of
 fewer than five words is one shingle; rows that share an id are one document; a null id is a group of its own.
@@ -32,6 +33,8 @@ BAND = 4
 PERCENT = 75
 #: Comparisons with one leader that a task makes before another task shares the work.
 TOGETHER = 64
+#: Shingles of a bucket that are indexed together; a larger bucket is searched block against block.
+BLOCK_SHINGLES = 1 << 19
 _STEP = np.uint64(0xA0761D6478BD642F)
 
 
@@ -130,6 +133,63 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.select("leader", "salt", "node", "text").mapInArrow(_confirm, "node long, leader long")
 
 
+def missing_links(sets: list[np.ndarray], nodes: np.ndarray, names: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links between sets of different components, one for each set and component it reaches.
+
+    Only sets outside the most common component look for partners, so copies that are connected already
+    cost nothing.
+    """
+    sizes = np.array([len(s) for s in sets])
+    items = np.concatenate(sets)
+    order = np.argsort(items, kind="stable")
+    items, owners = items[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    values, times = np.unique(names, return_counts=True)
+    for x in np.flatnonzero(names != values[times.argmax()]):
+        low, high = (np.searchsorted(items, sets[x], side) for side in ("left", "right"))
+        ends = np.cumsum(high - low)
+        at = np.repeat(high - ends, high - low) + np.arange(ends[-1])
+        both = np.bincount(owners[at], minlength=len(sets))
+        alike = (100 * both >= PERCENT * (sizes[x] + sizes - both)) & (names != names[x])
+        for y in np.flatnonzero(alike)[np.unique(names[alike], return_index=True)[1]]:
+            yield int(nodes[x]), int(nodes[y])
+
+
+def _search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Find missing links within each run of rows of one bucket and pair of blocks."""
+    place, group = None, []
+
+    def links() -> pa.RecordBatch:
+        found = []
+        if len({name for _, name, _ in group}) > 1:
+            nodes, names, sets = zip(*group, strict=True)
+            found = list(missing_links(list(sets), np.array(nodes), np.array(names)))
+        columns = list(zip(*found, strict=True)) or [[], []]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["node", "leader"])
+
+    for batch in rows:
+        for start in range(0, len(batch), 256):
+            part = batch.slice(start, 256)
+            for *at, node, name, text in zip(*(part[c].to_pylist() for c in ("band", "low", "high", "node", "component", "text")), strict=True):
+                if at != place:
+                    yield links()
+                    place, group = at, []
+                group.append((node, name, shingle_set(text)))
+    yield links()
+
+
+def missed(named: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (node, leader) between sets that share a bucket but have different components so far."""
+    totals = named.groupBy("band").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.sum("size").alias("total"))
+    totals = totals.where("first < last").select("band", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    rest = named.join(written(totals, "neardup-open"), "band")
+    own = F.pmod(F.hash("node"), F.col("blocks"))
+    rest = rest.select("band", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    rest = rest.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "component")
+    cell = ["band", "low", "high"]
+    rows = rest.join(texts, "node").repartition(*cell).sortWithinPartitions(*cell)
+    return rows.select(*cell, "node", "component", "text").mapInArrow(_search, "node long, leader long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest reachable node of every linked node, as (node, component)."""
     links = links.select("node", F.col("leader").alias("other"))
@@ -168,18 +228,9 @@ def grouped(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     stars = stars.join(sizes, "leader").where(alike).select("node", "leader")
     links = written(confirmed(stars, texts), "neardup-links")
 
-    # Sets of one bucket that no link connects yet: compare them pair by pair.
-    names = components(links)
-    named = members.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    named = written(named, "neardup-named")
-    mixed_buckets = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed_buckets = mixed_buckets.where("low < high").select("band")
-    rest = written(named.join(mixed_buckets, "band", "left_semi"), "neardup-rest")
-    other = rest.select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "component")])
-    pairs = rest.where("node != leader").join(other, "band").where("other_node < node and other_node != leader")
-    pairs = pairs.where(alike & (F.col("component") != F.col("other_component")))
-    pairs = pairs.select("node", F.col("other_node").alias("leader")).distinct()
-    names = components(links.unionByName(confirmed(pairs, texts)))
+    named = members.join(components(links), "node", "left")
+    named = written(named.withColumn("component", F.coalesce("component", "node")), "neardup-named")
+    names = components(links.unionByName(missed(named, texts)))
 
     labels = sets.join(names, "node", "left").select("a", "b", F.coalesce("component", "node").alias("component"))
     labels = written(labels, "neardup-labels")
