@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 BUCKET_SECONDS = 300
 SECONDS_PER_DAY = 86400
+#: First and last second that ``yyyy-MM-dd`` can name.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
 def bucket_start(msec: Column, seconds: int = BUCKET_SECONDS) -> Column:
@@ -15,8 +17,11 @@ def bucket_start(msec: Column, seconds: int = BUCKET_SECONDS) -> Column:
     ``msec`` holds fractional epoch seconds. It is truncated toward zero to
     whole seconds, then to a multiple of ``seconds`` with the remainder taking
     the sign of the dividend, so -1.5 falls in the bucket starting at 0.
+    Times outside the years 1 to 9999, such as milliseconds sent as seconds,
+    count as missing and also fall in the bucket starting at 0.
     """
-    sec = msec.try_cast("bigint")
+    known = msec.between(F.lit(FIRST_SECOND), F.lit(LAST_SECOND))
+    sec = F.when(known, msec).when(msec.isNotNull(), F.lit(0.0)).cast("bigint")
     return sec - sec % F.lit(seconds)
 
 

@@ -16,11 +16,16 @@ BAD_NUMBER = "bad_number"
 
 # Every key is read as text: a number keeps its digits, an array or object its
 # compact JSON text ("[3, 17]" becomes "[3,17]").
-SAMPLE_JSON_SCHEMA = "uuid string, sp string, bandwidth string, location string"
+SAMPLE_JSON_SCHEMA = "v struct<uuid string, sp string, bandwidth string, location string>, end int"
 
 
 def typed_samples(messages: DataFrame) -> DataFrame:
-    """Envelope, value, the four sample columns and ``reason`` (null when valid)."""
+    """Envelope, value, the four sample columns and ``reason`` (null when valid).
+
+    Spark's parser stops at the end of the first JSON value. The text is therefore parsed inside
+    another object, whose last key is only reached when nothing follows the sample.
+    """
+    whole = F.concat(F.lit('{"v":'), F.col("value"), F.lit(',"end":1}'))
     keep = [c for c in (*ENVELOPE, "value") if c in messages.columns]
     parsed = messages.select(
         *keep,
@@ -28,23 +33,24 @@ def typed_samples(messages: DataFrame) -> DataFrame:
             F.array(
                 F.struct(
                     F.json_object_keys("value").isNotNull().alias("is_object"),
-                    F.from_json("value", SAMPLE_JSON_SCHEMA).alias("j"),
+                    F.from_json(whole, SAMPLE_JSON_SCHEMA, {"allowSingleQuotes": "false"}).alias("j"),
                 )
             )
         ).alias("p"),
     )
-    bandwidth_text = F.col("p.j.bandwidth")
+    bandwidth_text = F.col("p.j.v.bandwidth")
     bandwidth = F.when(bandwidth_text.rlike(FINITE_DOUBLE_PATTERN), bandwidth_text.try_cast("double"))
+    valid = F.col("p.is_object") & F.col("p.j.v").isNotNull() & (F.col("p.j.end") == 1)
     reason = (
-        F.when(~F.coalesce(F.col("p.is_object"), F.lit(False)), F.lit(BAD_JSON))
-        .when(bandwidth.isNull(), F.lit(BAD_NUMBER))
+        F.when(~F.coalesce(valid, F.lit(False)), F.lit(BAD_JSON))
+        .when(bandwidth.isNull() | (F.abs(bandwidth) == F.lit(float("inf"))), F.lit(BAD_NUMBER))
     )
     return parsed.select(
         *keep,
-        F.col("p.j.uuid").alias("uuid"),
-        F.col("p.j.sp").alias("sp"),
+        F.col("p.j.v.uuid").alias("uuid"),
+        F.col("p.j.v.sp").alias("sp"),
         bandwidth.alias("bandwidth"),
-        F.col("p.j.location").alias("location"),
+        F.col("p.j.v.location").alias("location"),
         reason.alias("reason"),
     )
 

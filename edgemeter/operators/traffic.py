@@ -49,11 +49,6 @@ def valid_lines(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     return dedup_messages(logs)
 
 
-def readable_messages(messages: DataFrame, offsets: DataFrame, topic: str = LOG_TOPIC) -> DataFrame:
-    """Messages the metering job may read: listed partitions, from their stored offsets."""
-    return read_assigned(messages, offsets, topic)
-
-
 def metered(messages: DataFrame) -> DataFrame:
     """Billable lines, each message once: envelope, channel, node, bucket, bytes.
 

@@ -265,7 +265,8 @@ def channel_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_clients_per_node(spark: SparkSession, folder: str) -> DataFrame:
-    rows = valid_readable_lines(spark, folder, ["device_node", "msec", "remote_addr"])
+    # Copies of a message don't change a distinct count, so they need not be removed first.
+    rows = logs.parse_logs(readable(spark, folder)).select("device_node", "msec", "remote_addr")
     return audit.approx_distinct_clients_per_node(rows)
 
 

@@ -16,7 +16,7 @@ from edgemeter.plans import batch
 from edgemeter.schemas import LOG_TOPIC, MESSAGE_KEY
 from edgemeter.session import run_folder
 from edgemeter.sinks.store import TrafficStore
-from edgemeter.sinks.tables import archive_logs, publish_messages, upsert_totals, write_dead_letters
+from edgemeter.sinks.tables import append_traffic, archive_logs, publish_messages, upsert_totals, write_dead_letters
 from edgemeter.streaming.metering import meter_batch, run_backfill
 
 
@@ -77,9 +77,17 @@ def traffic_backfill_batches(spark: SparkSession, folder: str, cap: int = 500) -
     )
 
 
+def traffic_append(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Append the partials of readable messages to a copy of the stored traffic table; return the table."""
+    target = target or run_folder(spark, "traffic_append")
+    batch.node_traffic_table(spark, folder).write.parquet(target)
+    append_traffic(spark, batch.node_traffic_partials(spark, folder), target)
+    return spark.read.parquet(target)
+
+
 def traffic_history_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Upsert stored partials, then the new partials of readable messages, into a compacted totals table."""
     target = target or run_folder(spark, "traffic_totals")
-    upsert_totals(spark, batch.node_traffic_table(spark, folder), target, 0)
+    upsert_totals(spark, batch.node_traffic_table(spark, folder), target)
     new = node_traffic_partials(metered(batch.readable(spark, folder)))
-    return upsert_totals(spark, new, target, 1)
+    return upsert_totals(spark, new, target)

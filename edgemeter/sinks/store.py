@@ -50,6 +50,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("from_offset", T.LongType()),
         T.StructField("until_offset", T.LongType()),
         T.StructField("n_rows", T.LongType()),
+        T.StructField("first_offset", T.LongType()),
     ]
 )
 
@@ -121,6 +122,11 @@ class TrafficStore:
         schema = T.StructType([*COMMIT_SCHEMA.fields, T.StructField("day", T.StringType())])
         return self.spark.read.schema(schema).parquet(self.commits_path)
 
+    def gaps(self) -> DataFrame:
+        """Offset ranges that a commit covered although no message of them had arrived."""
+        gap = self.commits().where(F.col("first_offset") > F.col("from_offset"))
+        return gap.select("topic", "partition_num", F.col("from_offset").alias("gap_from"), F.col("first_offset").alias("gap_until"))
+
     def _snapshot(self) -> tuple[str, DataFrame]:
         schema = T.StructType([*OFFSETS_SCHEMA.fields, T.StructField("through", T.StringType())])
         snapshots = self.spark.read.schema(schema).parquet(self.base_path)
@@ -196,9 +202,14 @@ class TrafficStore:
                 problems.append(f"{key}: stored offset is {current[key]}, range starts at {r['from_offset']}")
         return problems
 
-    def commit(self, traffic: DataFrame, rejects: DataFrame | None, ranges: list[Row], submit_id: int) -> int:
+    def commit(
+        self, traffic: DataFrame, rejects: DataFrame | None, ranges: list[Row], submit_id: int,
+        firsts: dict[tuple[str, int], int] | None = None,
+    ) -> int:
         """Stage ``traffic`` and ``rejects``, then publish them with ``ranges`` in one step.
 
+        ``firsts`` gives the lowest offset read of each partition, where it may lie past the range's start.
+
         Returns the number of traffic rows published. Raises
         :class:`OffsetConflict` (nothing visible) when a range does not start
         at the stored offset, and :class:`AppendCountMismatch` when the
@@ -224,7 +235,8 @@ class TrafficStore:
         if problems:
             raise OffsetConflict("offsets moved before publish: " + "; ".join(problems))
         record = [
-            (attempt, submit_id, r["topic"], r["partition_num"], r["from_offset"], r["until_offset"], staged)
+            (attempt, submit_id, r["topic"], r["partition_num"], r["from_offset"], r["until_offset"], staged,
+             (firsts or {}).get((r["topic"], r["partition_num"]), r["from_offset"]))
             for r in ranges
         ]
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(

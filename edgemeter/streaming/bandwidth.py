@@ -33,7 +33,12 @@ def run_bandwidth_stream(
     topics: tuple[str, ...] = (SAMPLE_TOPIC,),
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the report stream; each batch writes ``report_dir/batch_id=N`` and ``rejects_dir/batch_id=N``."""
+    """Start the report stream; each batch writes ``report_dir/batch_id=N`` and ``rejects_dir/batch_id=N``.
+
+    Messages without ``batch_ms``, as Kafka delivers them, get the time of their micro-batch.
+    """
+    if "batch_ms" not in messages.columns:
+        messages = messages.withColumn("batch_ms", F.unix_millis(F.current_timestamp()))
     subscribed = messages.where(F.col("topic").isin(list(topics)))
 
     def process(batch_df: DataFrame, batch_id: int) -> None:

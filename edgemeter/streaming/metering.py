@@ -54,20 +54,25 @@ def meter_batch(
     Messages of unlisted partitions or below the stored offsets are dropped
     first; a batch with nothing left is skipped without a commit. Ranges start
     at the stored offsets and end after the highest offset read, rejected and
-    non-billable lines included. With ``allow_gaps`` false, a partition whose
-    first message lies past its stored offset raises (possible data loss).
+    non-billable lines included. A range may start before its first message, as
+    topics skip offsets; a message that turns up later in such a gap was never
+    metered and raises. With ``allow_gaps`` false, the gap itself raises.
+    Messages without ``batch_ms``, as Kafka delivers them, get this batch's.
     Rejected lines go to the store's dead-letter rows, or with
     ``on_error="fail"`` fail the batch before anything is committed.
     """
     sid = submit_id_value(batch_ms, seq)
+    if "batch_ms" not in batch.columns:
+        batch = batch.withColumn("batch_ms", F.lit(batch_ms).cast("bigint"))
+    fail_on_late_messages(batch, store.gaps())
     stored = store.offsets()
     lines = classified_lines(read_assigned(spread(batch), stored, topic)).persist()
     try:
         ranges = offset_ranges(lines, stored).collect()
         if not ranges:
             return BatchResult(sid, 0, 0, True)
+        firsts = lines.groupBy("topic", "partition_num").agg(F.min("msg_offset").alias("first")).collect()
         if not allow_gaps:
-            firsts = lines.groupBy("topic", "partition_num").agg(F.min("msg_offset").alias("first")).collect()
             start = {(r["topic"], r["partition_num"]): r["from_offset"] for r in ranges}
             late = [r for r in firsts if r["first"] > start[(r["topic"], r["partition_num"])]]
             if late:
@@ -76,12 +81,22 @@ def meter_batch(
         if on_error == "fail":
             fail_on_rejects(rejects)
         traffic = stamp_batch(node_traffic(metered_from_classified(lines)), batch_ms, seq)
-        n_rows = store.commit(traffic, rejects, ranges, sid)
+        n_rows = store.commit(traffic, rejects, ranges, sid, {(r["topic"], r["partition_num"]): r["first"] for r in firsts})
         return BatchResult(sid, sum(r["n_messages"] for r in ranges), n_rows, False)
     finally:
         lines.unpersist()
 
 
+def fail_on_late_messages(batch: DataFrame, gaps: DataFrame) -> None:
+    """Raise when a message lies in an offset range that an earlier batch passed over as empty."""
+    if gaps.isEmpty():
+        return
+    inside = (F.col("msg_offset") >= F.col("gap_from")) & (F.col("msg_offset") < F.col("gap_until"))
+    late = batch.select("topic", "partition_num", "msg_offset").join(gaps, ["topic", "partition_num"]).where(inside).first()
+    if late:
+        raise OffsetConflict(f"a message arrived after its range was committed without it: {late.asDict()}")
+
+
 def run_traffic_stream(
     messages: DataFrame,
     store: TrafficStore,

@@ -139,7 +139,7 @@ def test_compaction_folds_past_days_and_keeps_offsets(spark, store):
 
     meter_batch(batch(spark, (10, 12)), store, B1)
     # A made-up record published on an earlier day, for partition 1.
-    past = [("past-attempt", 1, "edge_access", 1, 10, 14, 0)]
+    past = [("past-attempt", 1, "edge_access", 1, 10, 14, 0, 10)]
     spark.createDataFrame(past, COMMIT_SCHEMA).write.parquet(f"{store.commits_path}/day=2000-01-01")
     before = offsets_of(store)
     assert before == {0: 12, 1: 14}
