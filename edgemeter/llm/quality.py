@@ -13,7 +13,6 @@ any other; without labelled rows, or with rows of one label only, the score is t
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,11 +20,8 @@ from functools import reduce
 from operator import and_
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -98,32 +94,63 @@ def _holds(tests: tuple[Test, ...], stats: Column) -> Column:
     return reduce(and_, map(one, tests))
 
 
-def _marks(tests: tuple[Test, ...], rows: pd.DataFrame) -> np.ndarray:
-    one = lambda t: rows[STATISTICS[t[0]]] <= t[2] if t[1] == "<=" else rows[STATISTICS[t[0]]] > t[2]
-    return reduce(and_, map(one, tests)).to_numpy(float)
-
-
-def _vectors(spark: SparkSession, values: np.ndarray, label: pd.Series) -> DataFrame:
-    """A bounded training table as Spark ML expects it."""
-    offsets = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
-    lists = pa.ListArray.from_arrays(offsets, np.ascontiguousarray(values, float).ravel())
-    table = spark.createDataFrame(pa.table({"label": label.to_numpy(float), "values": lists}))
-    return table.coalesce(4).select("label", array_to_vector("values").alias("features"))
+def _marks(tests: tuple[Test, ...], x: np.ndarray) -> np.ndarray:
+    one = lambda t: x[:, t[0]] <= t[2] if t[1] == "<=" else x[:, t[0]] > t[2]
+    return reduce(and_, map(one, tests))
 
 
-def tree_paths(described: str) -> list[tuple[Test, ...]]:
-    """Every distinct path of a described tree ensemble, from a root to an inner node or a leaf."""
-    path: list[Test] = []
+def best_split(x: np.ndarray, y: np.ndarray, features: np.ndarray, least: int) -> tuple[int, float] | None:
+    """The feature and threshold that part the labels best by Gini impurity; None if no split helps."""
+    best, found = len(y) * y.mean() * (1 - y.mean()) - 1e-9, None
+    for f in features:
+        order = np.argsort(x[:, f], kind="stable")
+        values, good = x[order, f], np.cumsum(y[order])
+        n = np.arange(1, len(y))
+        left, right = good[:-1], good[-1] - good[:-1]
+        impurity = left * (1 - left / n) + right * (1 - right / (len(y) - n))
+        impurity[(values[1:] == values[:-1]) | (n < least) | (len(y) - n < least)] = np.inf
+        if len(n) and impurity.min() < best:
+            i = int(impurity.argmin())
+            best, found = impurity[i], (int(f), float((values[i] + values[i + 1]) / 2))
+    return found
+
+
+def tree_paths(x: np.ndarray, y: np.ndarray, trees: int, depth: int, seed: int) -> list[tuple[Test, ...]]:
+    """Every distinct path from a root to a node, over trees grown on resampled rows and random features."""
+    pick = np.random.default_rng(seed)
+    least = max(1, len(y) // 500)
     found: dict[tuple[Test, ...], None] = {}
-    for line in described.splitlines():
-        test = re.match(r"( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)", line)
-        if test:
-            depth = len(test[1]) - 4
-            path[depth:] = [(int(test[2]), test[3], float(test[4]))]
-            found[tuple(sorted(path))] = None
+
+    def grow(rows: np.ndarray, path: tuple[Test, ...]) -> None:
+        some = pick.choice(x.shape[1], max(1, x.shape[1] // 3), replace=False)
+        split = best_split(x[rows], y[rows], some, least) if len(path) < depth else None
+        if split:
+            low = x[rows, split[0]] <= split[1]
+            for sign, part in (("<=", rows[low]), (">", rows[~low])):
+                longer = (*path, (split[0], sign, split[1]))
+                found[tuple(sorted(longer))] = None
+                grow(part, longer)
+
+    for _ in range(trees):
+        grow(pick.integers(0, len(y), len(y)), ())
     return list(found)
 
 
+def fit_lasso(flags: np.ndarray, y: np.ndarray, penalty: float, steps: int = 3000) -> np.ndarray:
+    """Weights (intercept last) of a logistic model with an L1 penalty, by accelerated proximal gradient."""
+    rows, at = np.unique(np.column_stack([flags, np.ones(len(y))]), axis=0, return_inverse=True)
+    share, good = np.bincount(at) / len(y), np.bincount(at, y) / len(y)
+    rate = 4 / np.linalg.norm(rows * np.sqrt(share)[:, None], 2) ** 2
+    limit = np.append(np.full(flags.shape[1], penalty * rate), 0)
+    w = ahead = np.zeros(rows.shape[1])
+    for step in range(1, steps + 1):
+        slope = rows.T @ (share / (1 + np.exp(-rows @ ahead)) - good)
+        new = ahead - rate * slope
+        new = np.sign(new) * np.maximum(np.abs(new) - limit, 0)
+        ahead, w = new + (step - 1) / (step + 2) * (new - w), new
+    return w
+
+
 def bounded_sample(labels: DataFrame, key: str, max_rows: int) -> DataFrame:
     """About ``max_rows`` labelled rows at most, chosen by a hash of the key, so repeatable."""
     n = labels.count()
@@ -136,23 +163,18 @@ def fit_rules(
     penalty: float = 0.002, seed: int = 7,
 ) -> RuleModel:
     """Fit on a bounded table of examples with a struct of statistics and a 0/1 label."""
-    spark = examples.sparkSession
     columns = [F.col(stats)[name].alias(name) for name in STATISTICS]
     rows = examples.where(F.col(label).isNotNull()).select(F.col(label).cast("double").alias("label"), *columns).toPandas()
     if rows["label"].nunique() < 2:
         mean = min(max(rows["label"].mean() if len(rows) else 1.0, 1e-6), 1 - 1e-6)
         return RuleModel(math.log(mean / (1 - mean)), ())
     rows = rows.sort_values(list(rows.columns), ignore_index=True)
-    table = _vectors(spark, rows[list(STATISTICS)].to_numpy(), rows["label"])
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=max(1, len(rows) // 500), seed=seed)
-    paths = tree_paths(forest.fit(table).toDebugString)
-    flags = np.column_stack([_marks(p, rows) for p in paths]) if paths else np.zeros((len(rows), 1))
+    x, y = rows[list(STATISTICS)].to_numpy(), rows["label"].to_numpy()
+    paths = tree_paths(x, y, trees, depth, seed)
+    flags = np.column_stack([_marks(p, x) for p in paths] or [np.zeros(len(y))]).astype(float)
     _, first = np.unique(flags, axis=1, return_index=True)  # rules that hold for the same rows count once
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, standardization=False)
-    lasso = lasso.fit(_vectors(spark, flags[:, first], rows["label"]))
-    paths = [paths[i] for i in first] if paths else [()]
-    weights = lasso.coefficients.toArray().tolist()
-    return RuleModel(lasso.intercept, tuple((w, p) for w, p in zip(weights, paths, strict=True) if w))
+    *weights, intercept = fit_lasso(flags[:, first], y, penalty).tolist()
+    return RuleModel(intercept, tuple((w, paths[i]) for w, i in zip(weights, first, strict=True) if w))
 
 
 def train(

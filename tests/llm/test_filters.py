@@ -52,8 +52,17 @@ def test_quality_rules_learn_and_survive_odd_rows(spark, table):
 
 
 def test_tree_paths_are_distinct_conjunctions():
-    described = "  Tree 0\n    If (feature 1 <= 0.5)\n     Predict: 0\n    Else (feature 1 > 0.5)\n     If (feature 0 <= 2.0)\n"
-    assert quality.tree_paths(described) == [((1, "<=", 0.5),), ((1, ">", 0.5),), ((0, "<=", 2.0), (1, ">", 0.5))]
+    x = np.array([[i % 2, i // 50] for i in range(100)], float)
+    y = x[:, 0] * x[:, 1]
+    paths = quality.tree_paths(x, y, trees=20, depth=2, seed=1)
+    assert ((0, ">", 0.5), (1, ">", 0.5)) in paths and len(paths) == len(set(paths))
+    assert quality.tree_paths(x, x[:, 0] * 0, trees=3, depth=2, seed=1) == []
+
+
+def test_lasso_keeps_the_rule_that_matters():
+    flags = np.random.default_rng(2).integers(0, 2, (400, 6)).astype(float)
+    w = quality.fit_lasso(flags, flags[:, 3], 0.01)
+    assert w[3] > 3 and np.abs(np.delete(w[:-1], 3)).max() < 0.05
 
 
 def test_chain_uses_earlier_categories(spark, table):
