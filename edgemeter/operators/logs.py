@@ -186,21 +186,3 @@ def with_record_date(logs: DataFrame) -> DataFrame:
     if "record_time" not in logs.columns:
         logs = with_record_time(logs)
     return logs.withColumn("record_date", record_date(F.col("record_time")))
-
-
-def metered_lines(messages: DataFrame) -> DataFrame:
-    """The narrow per-line view the traffic aggregates read.
-
-    Valid, billable lines with the envelope, channel, node, bucket and bytes:
-    everything else of the 39 fields is pruned before any shuffle.
-    """
-    logs = billable(parse_logs(messages))
-    envelope = [c for c in ENVELOPE if c in messages.columns]
-    return logs.select(
-        *envelope,
-        "sp_channel",
-        "device_node",
-        "msec",
-        record_time(F.col("msec")).alias("record_time"),
-        billable_bytes_expr().alias("bytes"),
-    )
