@@ -2,35 +2,33 @@
 
 Layout below ``root``:
 
-* ``offsets_base/through=<day>``: offset snapshots; ``through`` is the first
-  commit day not folded into the snapshot. Creating the store writes the
-  starting table as ``through=0000-00-00``; :meth:`TrafficStore.compact`
-  folds whole past days of commit records into a new snapshot.
-* ``staged``: traffic partial rows and rejected lines written by executors,
-  partitioned by ``attempt`` (one attempt id per try of a batch).
-* ``commits/day=<yyyy-MM-dd>``: one small record per published batch (its
-  attempt id, submit id and the offset range of every partition it read),
-  filed under the UTC day it was published. Reading the offsets touches only
-  the latest snapshot and the commit days since, so the cost per batch does
-  not grow with the age of the stream.
-
-A batch becomes visible only through its commit record. Readers join staged
-rows to commit records, and the current offset of a partition is the end of
-its latest committed range (or the base value). Offsets only move forward, so a partition's offset is the largest value
-among the snapshot and the newer records. A crash between staging and
-publishing leaves rows no reader sees; the retry stages them again under a
-new attempt id and counts once.
-
-Publishing appends one single-file Parquet dataset to ``commits``; Spark's
-file commit protocol makes that file appear by one rename, so the record is
-either complete or absent. The store assumes one writer at a time; before
-publishing it re-reads the offsets and refuses a batch whose ranges no
-longer start at the stored offsets.
+* ``commits/block=<b>/n=<n>``: one small record per published batch, numbered
+  without gaps: its attempt id, submit id and the offset range of every
+  partition it read.
+* ``offsets_base/block=<b>``: the offsets before the first record of a block,
+  with the offset gaps known by then. Every block has 256 records, so a batch
+  reads at most that many, however old the stream is.
+* ``staged`` and ``rejects``: traffic partial rows and rejected lines written by
+  executors, partitioned by ``attempt`` (one attempt id per try of a batch).
+* ``pending``: records and snapshots before they are moved into place.
+
+A batch becomes visible only through its commit record. A crash between
+staging and publishing leaves rows no reader sees; the retry stages them again
+under a new attempt id and counts once.
+
+Several writers may share a store. A writer takes the next free number, checks
+that its ranges start at the stored offsets, and moves its record to that
+number. The move fails if the number is taken, so of two writers that passed
+the same check only one publishes. This needs a file system with an atomic
+rename that refuses an existing target, as HDFS has.
+
+:meth:`TrafficStore.merge_days` replaces the rows of whole days by one row per
+key. Its record says up to which number it replaces each day, so readers see
+either the old rows or the new one, and batches committed meanwhile stay.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Iterable
 
@@ -39,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edgemeter.operators.offsets import OffsetConflict
-from edgemeter.schemas import OFFSETS_SCHEMA, TRAFFIC_SCHEMA
+from edgemeter.schemas import TRAFFIC_KEY, TRAFFIC_SCHEMA
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -51,9 +49,14 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("until_offset", T.LongType()),
         T.StructField("n_rows", T.LongType()),
         T.StructField("first_offset", T.LongType()),
+        T.StructField("merged_day", T.StringType()),
+        T.StructField("merged_through", T.LongType()),
     ]
 )
 
+#: Commit records per block; every block starts with a snapshot of the offsets.
+BLOCK = 256
+
 REJECT_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -67,13 +70,6 @@ REJECT_SCHEMA = T.StructType(
 )
 
 
-FIRST_DAY = "0000-00-00"
-
-
-def _today() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
-
-
 class AppendCountMismatch(RuntimeError):
     """The staged row count differs from the rows the batch produced."""
 
@@ -102,84 +98,112 @@ class TrafficStore:
     def commits_path(self) -> str:
         return f"{self.root}/commits"
 
+    # ---- files ----
+    def _files(self, path: str):
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = place.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        return files, files.makeQualified(place)
+
+    def _numbers(self, path: str) -> list[int]:
+        """The numbers of the ``name=<number>`` folders below ``path``, ascending."""
+        files, place = self._files(path)
+        if not files.exists(place):
+            return []
+        names = [entry.getPath().getName() for entry in files.listStatus(place)]
+        return sorted(int(name.split("=")[1]) for name in names if "=" in name)
+
+    def _publish(self, records: DataFrame, target: str) -> bool:
+        """Write ``records`` aside and move them to ``target`` in one step; false if it exists already."""
+        pending = f"{self.root}/pending/{uuid.uuid4().hex}"
+        records.coalesce(1).write.parquet(pending)
+        files, place = self._files(target)
+        files.mkdirs(place.getParent())
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        no_options = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        context = hadoop.FileContext.getFileContext(place.toUri(), files.getConf())
+        try:
+            context.rename(self._files(pending)[1], place, no_options)
+        except Exception as exc:
+            if "FileAlreadyExistsException" in str(exc):
+                return False
+            raise
+        return True
+
     # ---- setup ----
     def create(self, offsets: DataFrame) -> "TrafficStore":
         """Record the starting offset table; the store's offsets start from it."""
-        offsets.select("topic", "partition_num", "from_offset").coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.base_path}/through={FIRST_DAY}"
-        )
-        self._empty(COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.commits_path}/day={FIRST_DAY}"
-        )
+        if not self._publish(self._as_records(offsets), f"{self.base_path}/block=0"):
+            raise FileExistsError(f"{self.root} holds a store already")
         return self
 
-    def _empty(self, schema: T.StructType) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
+    def _as_records(self, offsets: DataFrame) -> DataFrame:
+        """Offsets as ranges without messages, in the columns of commit records."""
+        known = {"topic": "topic", "partition_num": "partition_num"}
+        known |= dict.fromkeys(["from_offset", "until_offset", "first_offset"], "from_offset")
+        return offsets.select(
+            *[F.col(known[f.name]).cast(f.dataType).alias(f.name) if f.name in known else F.lit(None).cast(f.dataType).alias(f.name)
+              for f in COMMIT_SCHEMA]
+        )
 
     # ---- readers ----
-    def commits(self) -> DataFrame:
-        """Every commit record, with the ``day`` it was published."""
-        schema = T.StructType([*COMMIT_SCHEMA.fields, T.StructField("day", T.StringType())])
-        return self.spark.read.schema(schema).parquet(self.commits_path)
+    def commits(self, since: int = 0) -> DataFrame:
+        """Commit records from block ``since`` on, with their number ``n``."""
+        schema = T.StructType([*COMMIT_SCHEMA.fields, T.StructField("block", T.LongType()), T.StructField("n", T.LongType())])
+        blocks = [f"{self.commits_path}/block={b}" for b in self._numbers(self.commits_path) if b >= since]
+        if not blocks:
+            return self.spark.createDataFrame([], schema).drop("block")
+        return self.spark.read.schema(schema).option("basePath", self.commits_path).parquet(*blocks).drop("block")
+
+    def _ranges(self) -> DataFrame:
+        """The latest snapshot and the records since."""
+        block = self._numbers(self.base_path)[-1]
+        base = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.base_path}/block={block}")
+        return base.unionByName(self.commits(block).where(F.col("topic").isNotNull()).drop("n"))
 
     def gaps(self) -> DataFrame:
         """Offset ranges that a commit covered although no message of them had arrived."""
-        gap = self.commits().where(F.col("first_offset") > F.col("from_offset"))
+        gap = self._ranges().where(F.col("first_offset") > F.col("from_offset"))
         return gap.select("topic", "partition_num", F.col("from_offset").alias("gap_from"), F.col("first_offset").alias("gap_until"))
 
-    def _snapshot(self) -> tuple[str, DataFrame]:
-        schema = T.StructType([*OFFSETS_SCHEMA.fields, T.StructField("through", T.StringType())])
-        snapshots = self.spark.read.schema(schema).parquet(self.base_path)
-        latest = snapshots.agg(F.max("through")).first()[0]
-        return latest, snapshots.where(F.col("through") == latest).drop("through")
-
-    def _offsets_between(self, since: str, base: DataFrame, before: str | None = None) -> DataFrame:
-        recent = self.commits().where(F.col("day") >= since)
-        if before is not None:
-            recent = recent.where(F.col("day") < before)
-        latest = recent.groupBy("topic", "partition_num").agg(F.max("until_offset").alias("_until"))
-        return base.join(latest, ["topic", "partition_num"], "left").select(
-            "topic", "partition_num", F.greatest(F.coalesce("_until", "from_offset"), "from_offset").alias("from_offset")
-        )
-
     def offsets(self) -> DataFrame:
-        """Current offset table: the latest snapshot advanced by the newer committed ranges."""
-        through, base = self._snapshot()
-        return self._offsets_between(through, base)
-
-    def compact(self, before: str | None = None) -> str:
-        """Fold the commit records of whole days before ``before`` (default: today, UTC) into a snapshot.
-
-        Records of the current day stay unfolded, since batches may still be
-        published under it. Returns the ``through`` day of the new snapshot.
-        """
-        before = min(before or _today(), _today())
-        through, base = self._snapshot()
-        if before <= through:
-            return through
-        folded = self._offsets_between(through, base, before)
-        folded.coalesce(1).write.mode("errorifexists").parquet(f"{self.base_path}/through={before}")
-        return before
+        """Current offset table: per partition the end of its latest committed range."""
+        return self._ranges().groupBy("topic", "partition_num").agg(F.max("until_offset").alias("from_offset"))
+
+    def _next_number(self) -> int:
+        """The number after the last record; opens a new block with a snapshot."""
+        held = [(b, n) for b in self._numbers(self.commits_path)[-2:] for n in self._numbers(f"{self.commits_path}/block={b}")]
+        number = held[-1][1] + 1 if held else 0
+        block = number // BLOCK
+        if block not in self._numbers(self.base_path):
+            gaps = self._ranges().where(F.col("first_offset") > F.col("from_offset"))
+            snapshot = self._as_records(self.offsets()).unionByName(gaps.withColumn("until_offset", F.col("first_offset")))
+            # Another writer's snapshot of the same records is as good.
+            self._publish(snapshot, f"{self.base_path}/block={block}")
+        return number
 
     def _visible(self, path: str, schema: T.StructType) -> DataFrame:
-        """Staged rows of committed attempts only.
-
-        Staged rows live in ``attempt=<id>`` folders, written before their
-        commit record, so once any record exists the folder can be read.
-        """
-        commits = self.commits().drop("day")
-        if not commits.limit(1).collect():
-            return self._empty(schema)
+        """Staged rows of committed attempts, with the number ``n`` of their record."""
+        commits = self.commits().groupBy("attempt").agg(F.min("n").alias("n"))
+        if not self._files(path)[0].exists(self._files(path)[1]):
+            return self.spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("n", T.LongType())]))
         staged = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])).parquet(path)
-        return staged.join(commits.select("attempt").distinct(), "attempt", "left_semi").select(*schema.fieldNames())
+        return staged.join(commits, "attempt").select(*schema.fieldNames(), "n")
+
+    def _numbered_traffic(self) -> DataFrame:
+        """Visible partial rows with their day and record number."""
+        merged = self.commits().where(F.col("merged_day").isNotNull())
+        merged = merged.groupBy(F.col("merged_day").alias("day")).agg(F.max("merged_through").alias("through"))
+        rows = self._visible(self.staged_path, TRAFFIC_SCHEMA)
+        rows = rows.withColumn("day", F.coalesce(F.substring("record_time", 1, 10), F.lit("-")))
+        return rows.join(merged, "day", "left").where(F.col("n") > F.coalesce("through", F.lit(-1))).drop("through")
 
     def traffic(self) -> DataFrame:
         """Committed partial rows: submit id, channel, node, bucket, traffic."""
-        return self._visible(self.staged_path, TRAFFIC_SCHEMA)
+        return self._numbered_traffic().select(*TRAFFIC_SCHEMA.fieldNames())
 
     def rejects(self) -> DataFrame:
         """Committed dead-letter rows with their reason."""
-        return self._visible(self.rejects_path, REJECT_SCHEMA)
+        return self._visible(self.rejects_path, REJECT_SCHEMA).drop("n")
 
     # ---- writer ----
     def conflicts(self, ranges: Iterable[Row]) -> list[str]:
@@ -212,34 +236,55 @@ class TrafficStore:
 
         Returns the number of traffic rows published. Raises
         :class:`OffsetConflict` (nothing visible) when a range does not start
-        at the stored offset, and :class:`AppendCountMismatch` when the
+        at the stored offset or another writer published first, and :class:`AppendCountMismatch` when the
         staged row count differs from the batch's row count.
         """
+        number = self._next_number()
         problems = self.conflicts(ranges)
         if problems:
             raise OffsetConflict("; ".join(problems))
+        attempt, staged = self._stage(traffic, submit_id)
+        if rejects is not None:
+            rejects.select(*REJECT_SCHEMA.fieldNames()).write.parquet(f"{self.rejects_path}/attempt={attempt}")
+        record = [
+            (attempt, submit_id, r["topic"], r["partition_num"], r["from_offset"], r["until_offset"], staged,
+             (firsts or {}).get((r["topic"], r["partition_num"]), r["from_offset"]), None, None)
+            for r in ranges
+        ]
+        self._record(record or [(attempt, submit_id, None, None, None, None, staged, None, None, None)], number)
+        return staged
+
+    def _stage(self, traffic: DataFrame, submit_id: int) -> tuple[str, int]:
+        """Write rows that no reader sees yet; return their attempt id and checked count."""
         attempt = f"{submit_id}-{uuid.uuid4().hex}"
         # Count the rows while the executors write them: no second pass over the batch.
         produced = Observation(f"staged-{attempt}")
         rows = traffic.select(*TRAFFIC_SCHEMA.fieldNames()).observe(produced, F.count(F.lit(1)).alias("n"))
-        rows.write.mode("append").parquet(f"{self.staged_path}/attempt={attempt}")
-        if rejects is not None:
-            rejects.select(*REJECT_SCHEMA.fieldNames()).write.mode("append").parquet(
-                f"{self.rejects_path}/attempt={attempt}"
-            )
+        rows.write.parquet(f"{self.staged_path}/attempt={attempt}")
         expected = produced.get["n"]
         staged = self.spark.read.schema(TRAFFIC_SCHEMA).parquet(f"{self.staged_path}/attempt={attempt}").count()
         if staged != expected:
             raise AppendCountMismatch(f"staged {staged} rows, batch produced {expected}")
-        problems = self.conflicts(ranges)
-        if problems:
-            raise OffsetConflict("offsets moved before publish: " + "; ".join(problems))
-        record = [
-            (attempt, submit_id, r["topic"], r["partition_num"], r["from_offset"], r["until_offset"], staged,
-             (firsts or {}).get((r["topic"], r["partition_num"]), r["from_offset"]))
-            for r in ranges
-        ]
-        self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.commits_path}/day={_today()}"
+        return attempt, staged
+
+    def _record(self, rows: list[tuple], number: int) -> None:
+        records = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
+        if not self._publish(records, f"{self.commits_path}/block={number // BLOCK}/n={number}"):
+            raise OffsetConflict(f"another writer published record {number} first")
+
+    def merge_days(self) -> int:
+        """Replace the partial rows of every day that repeats a key by one row per key; return the number of days.
+
+        Totals stay the same, and the submit id is the smallest of the replaced rows. Days without
+        repeated keys are left alone, so a second run changes nothing.
+        """
+        number = self._next_number()
+        rows = self._numbered_traffic().where(F.col("n") < number)
+        keys = rows.groupBy("day", *TRAFFIC_KEY).agg(
+            F.min("submit_id").alias("submit_id"), F.sum("traffic").cast("decimal(38,0)").alias("traffic"), F.count(F.lit(1)).alias("copies")
         )
-        return staged
+        days = [r["day"] for r in keys.where("copies > 1").select("day").distinct().collect()]
+        if days:
+            attempt, staged = self._stage(keys.where(F.col("day").isin(days)), 0)
+            self._record([(attempt, 0, None, None, None, None, staged, None, day, number - 1) for day in days], number)
+        return len(days)

@@ -11,6 +11,7 @@ from edgemeter.operators.offsets import OffsetConflict, advance_offsets
 from edgemeter.operators.traffic import merge_partials
 from edgemeter.schemas import OFFSETS_SCHEMA
 from edgemeter.session import run_folder
+from edgemeter.sinks import store as store_module
 from edgemeter.sinks.store import TrafficStore
 from edgemeter.streaming.metering import meter_batch
 from lines import line, messages
@@ -134,18 +135,42 @@ def test_late_line_adds_a_second_partial_row(spark, store):
     assert int(merged.traffic) == 200 and merged.n_partials == 2
 
 
-def test_compaction_folds_past_days_and_keeps_offsets(spark, store):
-    from edgemeter.sinks.store import COMMIT_SCHEMA
-
-    meter_batch(batch(spark, (10, 12)), store, B1)
-    # A made-up record published on an earlier day, for partition 1.
-    past = [("past-attempt", 1, "edge_access", 1, 10, 14, 0, 10)]
-    spark.createDataFrame(past, COMMIT_SCHEMA).write.parquet(f"{store.commits_path}/day=2000-01-01")
-    before = offsets_of(store)
-    assert before == {0: 12, 1: 14}
-    through = store.compact()
-    assert through > "2000-01-01"
-    assert offsets_of(store) == before
-    meter_batch(batch(spark, (12, 13), (14, 16)), store, B2)
-    assert offsets_of(store) == {0: 13, 1: 16}
-    assert store.compact() == through  # nothing new to fold from today's records
+def test_rival_that_publishes_after_the_check_fails_the_batch(spark, store, monkeypatch):
+    publish = store._publish
+
+    def late(records, target):
+        monkeypatch.undo()
+        meter_batch(batch(spark, (10, 13)), TrafficStore(spark, store.root), B2)
+        return publish(records, target)
+
+    monkeypatch.setattr(store, "_publish", late)
+    with pytest.raises(OffsetConflict):
+        meter_batch(batch(spark, (10, 13)), store, B1)
+    assert total(store) == 300
+    assert offsets_of(store) == {0: 13, 1: 10}
+
+
+def test_new_block_starts_from_a_snapshot_with_offsets_and_gaps(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "BLOCK", 2)
+    meter_batch(batch(spark, (12, 14)), store, B1)  # offsets 10 and 11 have not arrived
+    for start in (14, 15, 16):
+        meter_batch(batch(spark, (start, start + 1), (start - 4, start - 3)), store, B2)
+    assert store._numbers(store.base_path) == [0, 1]
+    assert store.commits(1).select("n").distinct().count() == 2
+    assert offsets_of(store) == {0: 17, 1: 13}
+    assert total(store) == 800
+    with pytest.raises(OffsetConflict):
+        meter_batch(batch(spark, (10, 11)), store, B2)
+
+
+def test_merged_days_keep_totals_and_later_batches(spark, store):
+    meter_batch(batch(spark, (10, 11)), store, B1)
+    meter_batch(batch(spark, (11, 13)), store, B2)
+    assert store.traffic().count() == 2
+    assert store.merge_days() == 1
+    assert [int(r.traffic) for r in store.traffic().collect()] == [300]
+    assert store.merge_days() == 0
+    meter_batch(batch(spark, (13, 14)), store, B2)
+    assert sorted(int(r.traffic) for r in store.traffic().collect()) == [100, 300]
+    assert offsets_of(store) == {0: 14, 1: 10}
+    assert store.merge_days() == 1 and total(store) == 400
