@@ -25,7 +25,9 @@ def duplicate_deliveries(messages: DataFrame, block: int = OFFSET_BLOCK) -> Data
     """Per partition: offsets landed more than once, extra rows, and lines re-sent at the next offset."""
     # Copies of one offset are identical, so grouping by key and value is grouping
     # by key, and keeps a hash aggregate (no sort-based ``first`` of long strings).
-    per_offset = messages.groupBy(*MESSAGE_KEY, "value").agg(F.count(F.lit(1)).alias("_rows"))
+    # Digests stand for the text, so no shuffle moves whole lines.
+    digests = messages.select(*MESSAGE_KEY, F.sha2("value", 256).alias("value"))
+    per_offset = digests.groupBy(*MESSAGE_KEY, "value").agg(F.count(F.lit(1)).alias("_rows"))
     linked = previous_offsets(per_offset, carry="value", block=block)
     resent = F.col("value").isNotNull() & (F.col("value") == F.col("prev_value"))
     per_partition = linked.groupBy("topic", "partition_num").agg(
@@ -178,14 +180,11 @@ def late_lines(logs: DataFrame, lateness_s: int = 1800) -> DataFrame:
 def hot_channels(logs: DataFrame, p: float = 0.05) -> DataFrame:
     """Channels holding at least share ``p`` of all valid lines.
 
-    The total is one number, computed by its own aggregate and passed in as a
-    literal, so no single task sees all channels.
+    The total is a subquery over the same per-channel counts.
     """
     per_channel = logs.groupBy("sp_channel").agg(F.count(F.lit(1)).alias("n_lines"))
-    total = per_channel.agg(F.sum("n_lines")).first()[0] or 0
-    if total == 0:
-        return per_channel.withColumn("share", F.lit(None).cast("double")).where(F.lit(False))
-    shared = per_channel.withColumn("share", F.col("n_lines") / F.lit(float(total)))
+    total = per_channel.agg(F.sum("n_lines").cast("double")).scalar()
+    shared = per_channel.withColumn("share", F.col("n_lines") / total)
     return shared.where(F.col("share") >= p)
 
 

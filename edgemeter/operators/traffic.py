@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from edgemeter.functions.buckets import (
     BUCKET_SECONDS,
+    SECONDS_PER_DAY,
     bucket_start,
     date_text,
     day_start,
+    hour_of,
     hour_start,
     record_date,
     utc_text,
@@ -249,13 +251,7 @@ def channel_p95_bandwidth_approx(channel_rows: DataFrame, accuracy: int = 10000)
     rates plus one zero per empty bucket of the day; a day has 288 buckets,
     so each group stays bounded.
     """
-    day = record_date(F.col("record_time")).alias("record_date")
-    rows = channel_rows.select("sp_channel", day, bits_per_second().alias("rate"))
-    empty = rows.groupBy("sp_channel", "record_date").agg(F.count(F.lit(1)).alias("_n"))
-    zeros = empty.select(
-        "sp_channel", "record_date", F.explode(F.array_repeat(F.lit(0.0), (F.lit(DAY_BUCKETS) - F.col("_n")).cast("int"))).alias("rate")
-    )
-    padded = rows.unionByName(zeros)
+    padded = _daily_rates(channel_rows).select("sp_channel", "record_date", F.explode("rates").alias("rate"))
     return padded.groupBy("sp_channel", "record_date").agg(
         F.percentile_approx("rate", 0.95, accuracy).alias("p95_bps")
     )
@@ -276,15 +272,42 @@ def node_missing_buckets(lines: DataFrame) -> DataFrame:
     w = Window.partitionBy("node_tag").orderBy("b")
     with_prev = active.withColumn("_prev", F.lag("b").over(w))
     gaps = with_prev.where(F.col("b") - F.col("_prev") > BUCKET_SECONDS)
-    missing = gaps.select(
-        "node_tag",
-        F.explode(
-            F.sequence(F.col("_prev") + BUCKET_SECONDS, F.col("b") - BUCKET_SECONDS, F.lit(BUCKET_SECONDS).cast("bigint"))
-        ).alias("b"),
+    step, day = F.lit(BUCKET_SECONDS).cast("bigint"), F.lit(SECONDS_PER_DAY).cast("bigint")
+    first, last = F.col("_prev") + step, F.col("b") - step
+    # Day by day, so that a gap of years needs no array of all its buckets.
+    days = gaps.select(
+        "node_tag", first.alias("_first"), last.alias("_last"), F.explode(F.sequence(day_start(first), day_start(last), day)).alias("_day")
     )
+    within = F.sequence(F.greatest("_first", "_day"), F.least(F.col("_last"), F.col("_day") + day - step), step)
+    missing = days.select("node_tag", F.explode(within).alias("b"))
     return missing.select("node_tag", utc_text(F.col("b")).alias("record_time"))
 
 
+def channel_traffic_day_over_day(totals: DataFrame) -> DataFrame:
+    """Per channel and hour, the bytes of that hour, of the same hour a day earlier, and the change.
+
+    Hours from a day after the first to the last one count; a channel appears where either hour has
+    traffic rows, so silent channels show 0. Rows without an event time (``-`` or 1970-01-01) are left out.
+    """
+    timed = totals.where(F.col("record_time") >= "1970-01-02")
+    hourly = timed.groupBy("sp_channel", hour_of(F.col("record_time")).alias("hour")).agg(F.sum("traffic").alias("traffic"))
+    day = F.unix_date(F.substring("hour", 1, 10).cast("date")).cast("bigint") * SECONDS_PER_DAY
+    hourly = hourly.select("sp_channel", (day + F.substring("hour", 12, 2).cast("bigint") * 3600).alias("at"), "traffic")
+    span = hourly.agg(F.struct(F.min("at").alias("first"), F.max("at").alias("last"))).scalar()
+    none = F.lit(0).cast("decimal(38,0)")
+    # Each hour counts for itself and, a day later, as the earlier one.
+    roles = F.array(
+        F.struct(F.col("at"), F.col("traffic").cast("decimal(38,0)").alias("traffic"), none.alias("previous")),
+        F.struct((F.col("at") + SECONDS_PER_DAY).alias("at"), none.alias("traffic"), F.col("traffic").cast("decimal(38,0)").alias("previous")),
+    )
+    both = hourly.select("sp_channel", F.inline(roles)).groupBy("sp_channel", "at").agg(
+        *[F.sum(c).cast("decimal(38,0)").alias(c) for c in ("traffic", "previous")]
+    )
+    both = both.where(F.col("at").between(span["first"] + SECONDS_PER_DAY, span["last"]))
+    change = (F.col("traffic") - F.col("previous")).cast("decimal(38,0)").alias("change")
+    return both.select("sp_channel", utc_text(F.col("at")).alias("hour"), "traffic", "previous", change)
+
+
 def late_partial_buckets(lines: DataFrame) -> DataFrame:
     """Keys whose billable lines arrived in more than one batch."""
     per_batch = lines.groupBy("sp_channel", "device_node", "bucket", "batch_ms").agg(F.sum("bytes").alias("_bytes"))

@@ -270,12 +270,16 @@ def approx_distinct_clients_per_node(spark: SparkSession, folder: str) -> DataFr
     return audit.approx_distinct_clients_per_node(rows)
 
 
+def committed_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic recounted from the messages below the stored offsets."""
+    committed = committed_messages(log_messages(spark, folder), stored_offsets_table(spark, folder), LOG_TOPIC)
+    return traffic.node_traffic(traffic.metered(committed))
+
+
 def traffic_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Stored traffic against a recount of the messages already below the stored offsets."""
-    committed = committed_messages(log_messages(spark, folder), stored_offsets_table(spark, folder), LOG_TOPIC)
-    recount = traffic.node_traffic(traffic.metered(committed))
     stored = traffic.merge_partials(node_traffic_table(spark, folder))
-    return traffic.traffic_reconciliation(stored, recount)
+    return traffic.traffic_reconciliation(stored, committed_traffic(spark, folder))
 
 
 def traffic_history_merge_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,6 +289,11 @@ def traffic_history_merge_totals(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.merge_partials(both).drop("n_partials")
 
 
+def channel_traffic_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly traffic of each channel against the same hour a day earlier, over stored and new rows."""
+    return traffic.channel_traffic_day_over_day(traffic_history_merge_totals(spark, folder))
+
+
 # ---- stored traffic audits --------------------------------------------------
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemeter.operators import logs, samples
-from edgemeter.operators.traffic import metered, node_traffic_partials
+from edgemeter.operators.traffic import merge_partials, metered, node_traffic_partials, stamp_batch
 from edgemeter.plans import batch
 from edgemeter.schemas import LOG_TOPIC, MESSAGE_KEY
 from edgemeter.session import run_folder
+from edgemeter.sinks import tables
 from edgemeter.sinks.store import TrafficStore
 from edgemeter.sinks.tables import append_traffic, archive_logs, publish_messages, upsert_totals, write_dead_letters
 from edgemeter.streaming.metering import meter_batch, run_backfill
@@ -26,6 +27,11 @@ def raw_log_archive(spark: SparkSession, folder: str, target: str | None = None)
     return archive_logs(spark, records, target or run_folder(spark, "raw_log_archive"))
 
 
+def archive_partition_stats(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Archive the access-log records and measure each day's partition, to size the archive."""
+    return tables.archive_partition_stats(raw_log_archive(spark, folder, target))
+
+
 def reject_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write every unparseable log line and sample to one dead-letter table; return its rows."""
     target = target or run_folder(spark, "reject_quarantine")
@@ -77,6 +83,31 @@ def traffic_backfill_batches(spark: SparkSession, folder: str, cap: int = 500) -
     )
 
 
+def _stored_traffic(spark: SparkSession, folder: str, name: str) -> TrafficStore:
+    """A store that holds the landed traffic table."""
+    store = _new_store(spark, folder, name)
+    store.commit(batch.node_traffic_table(spark, folder), None, [], 0)
+    return store
+
+
+def node_traffic_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace stored partials, day by day, by one row per key, to keep the traffic table small."""
+    store = _stored_traffic(spark, folder, "node_traffic_compaction")
+    store.merge_days()
+    return store.traffic()
+
+
+def traffic_day_rebuild(spark: SparkSession, folder: str, day: str = "2026-03-02") -> DataFrame:
+    """Replace the stored traffic of ``day`` by a recount of its committed messages; return the merged table.
+
+    Repairs a day whose traffic was lost or counted twice. Other days and the offsets stay as they are.
+    """
+    store = _stored_traffic(spark, folder, "traffic_day_rebuild")
+    recount = batch.committed_traffic(spark, folder)
+    store.replace_day(day, stamp_batch(recount, default_batch_ms(spark, folder)))
+    return merge_partials(store.traffic()).drop("n_partials")
+
+
 def traffic_append(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Append the partials of readable messages to a copy of the stored traffic table; return the table."""
     target = target or run_folder(spark, "traffic_append")

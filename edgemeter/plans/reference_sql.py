@@ -353,6 +353,38 @@ all_rows AS (
   UNION ALL SELECT * FROM new_rows)
 SELECT sp_channel, node_tag, record_time, CAST(sum(traffic) AS DECIMAL(38,0)) AS traffic FROM all_rows GROUP BY ALL"""
 
+CHANNEL_TRAFFIC_DAY_OVER_DAY_SQL = f"""
+WITH totals AS ({TRAFFIC_HISTORY_MERGE_SQL}),
+hourly AS (
+  SELECT sp_channel, date_trunc('hour', CAST(record_time AS TIMESTAMP)) AS h, sum(traffic) AS t
+  FROM totals WHERE record_time >= '1970-01-02' GROUP BY ALL),
+span AS (SELECT min(h) + INTERVAL 24 HOUR AS first, max(h) AS last FROM hourly),
+hours AS (SELECT sp_channel, h FROM hourly UNION SELECT sp_channel, h + INTERVAL 24 HOUR FROM hourly),
+both_days AS (
+  SELECT k.sp_channel, strftime(k.h, '%Y-%m-%d %H:%M:%S') AS hour,
+         CAST(coalesce(a.t, 0) AS DECIMAL(38,0)) AS traffic, CAST(coalesce(b.t, 0) AS DECIMAL(38,0)) AS previous
+  FROM hours k JOIN span ON k.h BETWEEN first AND last
+  LEFT JOIN hourly a ON a.sp_channel IS NOT DISTINCT FROM k.sp_channel AND a.h = k.h
+  LEFT JOIN hourly b ON b.sp_channel IS NOT DISTINCT FROM k.sp_channel AND b.h = k.h - INTERVAL 24 HOUR)
+SELECT *, CAST(traffic - previous AS DECIMAL(38,0)) AS change FROM both_days"""
+
+NODE_TRAFFIC_COMPACTION_SQL = """
+SELECT min(submit_id) AS submit_id, sp_channel, node_tag, record_time, CAST(sum(traffic) AS DECIMAL(38,0)) AS traffic
+FROM node_traffic GROUP BY sp_channel, node_tag, record_time"""
+
+TRAFFIC_DAY_REBUILD_SQL = """
+WITH msgs AS (
+  SELECT DISTINCT ON (m.topic, m.partition_num, m.msg_offset) m.*
+  FROM log_messages m JOIN consumer_offsets o
+    ON m.topic = o.topic AND m.partition_num = o.partition_num
+  WHERE m.topic = 'edge_access' AND m.msg_offset < o.from_offset),
+""" + _PARSE_CTES + """
+, kept AS (
+  SELECT sp_channel, node_tag, record_time, traffic FROM node_traffic WHERE record_time NOT LIKE '2026-03-02%'
+  UNION ALL
+  SELECT sp_channel, device_node, record_time, bytes FROM lines WHERE billable AND record_time LIKE '2026-03-02%')
+SELECT sp_channel, node_tag, record_time, CAST(sum(traffic) AS DECIMAL(38,0)) AS traffic FROM kept GROUP BY ALL"""
+
 # Samples: a valid message is a JSON object whose bandwidth is a decimal number or a string holding one.
 _SAMPLE_CTES = f"""sm AS (SELECT DISTINCT ON (topic, partition_num, msg_offset) * FROM sample_messages),
 valid_json AS (SELECT * FROM sm WHERE json_valid(value)),

@@ -285,6 +285,13 @@ class TrafficStore:
         )
         days = [r["day"] for r in keys.where("copies > 1").select("day").distinct().collect()]
         if days:
-            attempt, staged = self._stage(keys.where(F.col("day").isin(days)), 0)
-            self._record([(attempt, 0, None, None, None, None, staged, None, day, number - 1) for day in days], number)
+            self._replace(keys.where(F.col("day").isin(days)), days, number)
         return len(days)
+
+    def replace_day(self, day: str, traffic: DataFrame) -> None:
+        """Put ``traffic`` in place of all partial rows of ``day`` committed so far, in one step."""
+        self._replace(traffic.where(F.substring("record_time", 1, 10) == day), [day], self._next_number())
+
+    def _replace(self, traffic: DataFrame, days: list[str], number: int) -> None:
+        attempt, staged = self._stage(traffic, 0)
+        self._record([(attempt, 0, None, None, None, None, staged, None, day, number - 1) for day in days], number)

@@ -31,6 +31,21 @@ def test_archive_rerun_adds_nothing(spark, folder):
     assert again.select("record_date").distinct().count() >= 1
 
 
+def test_archive_stats_cover_all_rows_and_files(spark, folder):
+    stats = jobs.archive_partition_stats(spark, folder).collect()
+    assert sum(r.n_rows for r in stats) == batch.parse_access_logs(spark, folder).count()
+    assert len({r.record_date for r in stats}) == len(stats) and all(r.n_bytes > 0 for r in stats)
+
+
+def test_submit_ids_decode_to_batch_time_and_sequence(spark):
+    from edgemeter.functions.ids import submit_id_value
+    from edgemeter.operators.audit import submit_id_decode
+
+    ids = spark.createDataFrame([(submit_id_value(1704067210123, 5),), (1,)], "submit_id bigint")
+    got = submit_id_decode(ids).withColumn("batch_time", F.unix_millis("batch_time")).orderBy("submit_id").collect()
+    assert [(r.batch_ms, r.seq, r.batch_time) for r in got] == [(1288834974657, 0, 1288834974657), (1704067210123, 5, 1704067210123)]
+
+
 def test_capped_catch_up_merges_to_the_flagship(spark, folder):
     report = jobs.traffic_backfill_batches(spark, folder, cap=40).orderBy("batch_no").collect()
     readable = batch.assigned_messages(spark, folder)

@@ -65,6 +65,9 @@ CASES = {
     "raw_log_archive": (jobs.raw_log_archive, sql.RAW_LOG_ARCHIVE_SQL),
     "traffic_metering_backfill": (jobs.traffic_metering_backfill, sql.TRAFFIC_METERING_BACKFILL_SQL),
     "traffic_history_merge": (jobs.traffic_history_merge, sql.TRAFFIC_HISTORY_MERGE_SQL),
+    "channel_traffic_day_over_day": (batch.channel_traffic_day_over_day, sql.CHANNEL_TRAFFIC_DAY_OVER_DAY_SQL),
+    "node_traffic_compaction": (jobs.node_traffic_compaction, sql.NODE_TRAFFIC_COMPACTION_SQL),
+    "traffic_day_rebuild": (jobs.traffic_day_rebuild, sql.TRAFFIC_DAY_REBUILD_SQL),
     "cache_hit_ratio_hourly": (batch.cache_hit_ratio_hourly, sql.CACHE_HIT_RATIO_HOURLY_SQL),
     "status_class_mix": (batch.status_class_mix, sql.STATUS_CLASS_MIX_SQL),
 }
