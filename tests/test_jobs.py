@@ -168,3 +168,22 @@ def test_upsert_writes_new_versions_and_append_counts(spark):
     assert append_traffic(spark, first, table) == 2
     assert append_traffic(spark, first.unionByName(second), table) == 3
     assert spark.read.parquet(table).count() == 5
+
+
+def test_upsert_rewrites_only_the_days_it_touches(spark):
+    import os
+
+    from edgemeter.sinks.tables import read_totals, upsert_totals
+
+    schema = "sp_channel string, node_tag string, record_time string, traffic int"
+    # Made-up partial rows for the test; one has no time.
+    rows = [("c", "n", "2024-01-01 00:00:00", 5), ("c", "n", "2024-01-02 00:00:00", 2), ("c", None, None, 1), ("c", "n", "", 4)]
+    target = run_folder(spark, "totals-days-test")
+    found = lambda table: sorted(("none" if r.record_time is None else r.record_time, int(r.traffic)) for r in table.collect())
+    assert found(upsert_totals(spark, spark.createDataFrame([], schema), target)) == []
+    upsert_totals(spark, spark.createDataFrame(rows, schema), target)
+    upsert_totals(spark, spark.createDataFrame([("c", "n", "2024-01-02 00:00:00", 7)], schema), target)
+    after = [("", 4), ("2024-01-01 00:00:00", 5), ("2024-01-02 00:00:00", 9), ("none", 1)]
+    assert found(upsert_totals(spark, spark.createDataFrame([], schema), target)) == after
+    assert found(read_totals(spark, target, 0)) == [("", 4), ("2024-01-01 00:00:00", 5), ("2024-01-02 00:00:00", 2), ("none", 1)]
+    assert [d for d in os.listdir(f"{target}/v=1") if "=" in d] == ["day=2024-01-02"]
