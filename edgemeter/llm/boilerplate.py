@@ -67,7 +67,7 @@ def without_boilerplate(
     lines = written(hashed_lines(documents, key, text, site, min_chars), "lines")
     found = lines.join(shared_lines(lines, min_sites), ["line", "check"])
     found = found.where(F.struct("doc", "at") != F.col("first"))
-    gone = found.groupBy("doc").agg(F.sort_array(F.collect_list("at")).alias("_gone"))
+    gone = found.groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("_gone"))
     gone = gone.select(F.col("doc.id").alias("_id"), F.col("doc.text").alias("_text"), "_gone")
     same = documents[key].eqNullSafe(F.col("_id")) & (F.xxhash64(documents[text]) == F.col("_text"))
     kept = F.filter(

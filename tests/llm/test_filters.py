@@ -106,3 +106,12 @@ def test_lines_of_many_sites_stay_once(spark):
     assert got[1].clean_text == f"own text of number 1\n{rare}" and got[2].clean_text == "own text of number 2\n"
     assert (got[20].clean_text, got[21].clean_text, got[22].clean_text) == ("", None, "")
     assert got.keys() == {r[0] for r in rows}
+
+
+def test_repeated_rows_lose_only_shared_lines(spark):
+    """Made-up pages; the last one is there twice."""
+    common = "Made-up banner of many sites"
+    rows = [(i, f"s{i}", f"{common}\nown text of number {i}\n{common}\nmore text of number {i}") for i in range(4)]
+    found = boilerplate.without_boilerplate(spark.createDataFrame(rows + rows[3:], "doc_id long, source string, text string"))
+    got = [(r.clean_text, r.n_removed) for r in found.where("doc_id = 3").collect()]
+    assert got == [("own text of number 3\nmore text of number 3", 2)] * 2
