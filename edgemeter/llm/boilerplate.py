@@ -2,7 +2,8 @@
 
 A HyperLogLog sketch of the sites is kept for every line and merged by aggregation, so a line on every
 page costs no more than a rare one. Lines whose estimate lies near the threshold are counted exactly.
-The first document that holds a boilerplate line keeps it; all others lose it.
+The first document that holds a boilerplate line keeps it; all others lose it. A passage of more than
+``LONG_WORDS`` words is hardly written twice by chance, so two sites are enough for it; shorter lines need more.
 
 Everything runs as DataFrame expressions. Texts are shuffled once, to meet the positions of the lines that
 go; all other steps carry hashes.
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from edgemeter.llm.common import written
 
 MIN_SITES = 3
+LONG_MIN_SITES = 2
+LONG_WORDS = 50
 MIN_CHARS = 16
 SKETCH_BITS = 10
 #: Three standard errors of a sketch with 2^10 registers.
@@ -27,29 +30,31 @@ BAND = 0.1
 
 
 def hashed_lines(documents: DataFrame, key: str, text: str, site: str, min_chars: int) -> DataFrame:
-    """One narrow row per line: document, position, two hashes of the line, hash of the site."""
+    """One narrow row per line: document, position, two hashes of the line, whether it is long, hash of the site."""
     lines = documents.select(
         F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text")).alias("doc"),
         F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"),
         F.posexplode(F.split(text, "\n", -1)).alias("at", "line"),
     ).withColumn("line", F.lower(F.trim("line")))
     long_enough = lines.where(F.length("line") >= min_chars)
-    return long_enough.select("doc", "site", "at", F.xxhash64("line").alias("line"), F.hash("line").alias("check"))
+    is_long = (F.length("line") > 2 * LONG_WORDS) & (F.regexp_count("line", F.lit(r"\S+")) > LONG_WORDS)
+    return long_enough.select("doc", "site", "at", is_long.alias("long"), F.xxhash64("line").alias("line"), F.hash("line").alias("check"))
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """Lines on at least ``min_sites`` sites, with the document and position that keep them."""
+    """Lines on at least ``min_sites`` sites, or ``LONG_MIN_SITES`` if long, with the document and position that keep them."""
     line = ["line", "check"]
+    needed = F.when(F.max("long"), F.least(F.lit(LONG_MIN_SITES), F.lit(min_sites))).otherwise(F.lit(min_sites))
     sketched = lines.groupBy(*line).agg(
-        F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sites"), F.min(F.struct("doc", "at")).alias("first")
+        F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sites"), F.min(F.struct("doc", "at")).alias("first"), needed.alias("needed")
     )
-    sketched = sketched.select(*line, "first", F.hll_sketch_estimate("sites").alias("sites"))
-    likely = written(sketched.where(F.col("sites") >= min_sites * (1 - BAND)), "boilerplate")
-    sure = likely.where(F.col("sites") > min_sites * (1 + BAND)).select(*line, "first")
-    near = likely.where(F.col("sites") <= min_sites * (1 + BAND)).select(*line, "first")
+    sketched = sketched.select(*line, "first", "needed", F.hll_sketch_estimate("sites").alias("sites"))
+    likely = written(sketched.where(F.col("sites") >= F.col("needed") * (1 - BAND)), "boilerplate")
+    sure = likely.where(F.col("sites") > F.col("needed") * (1 + BAND)).select(*line, "first")
+    near = likely.where(F.col("sites") <= F.col("needed") * (1 + BAND)).select(*line, "first", "needed")
     exact = lines.where("site is not null").join(near.select(*line), line).groupBy(*line, "site").agg(F.lit(1).alias("one"))
-    exact = exact.groupBy(*line).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sites)
-    return sure.unionByName(near.join(exact.select(*line), line))
+    exact = exact.groupBy(*line).agg(F.count(F.lit(1)).alias("n"))
+    return sure.unionByName(near.join(exact, line).where("n >= needed").select(*line, "first"))
 
 
 def _mask(positions: Column) -> Column:

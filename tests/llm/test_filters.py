@@ -115,3 +115,12 @@ def test_repeated_rows_lose_only_shared_lines(spark):
     found = boilerplate.without_boilerplate(spark.createDataFrame(rows + rows[3:], "doc_id long, source string, text string"))
     got = [(r.clean_text, r.n_removed) for r in found.where("doc_id = 3").collect()]
     assert got == [("own text of number 3\nmore text of number 3", 2)] * 2
+
+
+def test_long_passages_of_two_sites_stay_once(spark, words):
+    """A line of more than 50 words needs two sites, one of 50 words three."""
+    rows = [(i, f"s{i // 2}", f"own text of number {i}\n{words(0, 51)}\n{words(100, 150)}") for i in range(1, 3)]
+    rows += [(i, "s7", words(200, 260)) for i in range(5, 7)]
+    got = {r.doc_id: r for r in boilerplate.without_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert got[1].n_removed == got[5].n_removed == got[6].n_removed == 0
+    assert (got[2].clean_text, got[2].n_removed) == (f"own text of number 2\n{words(100, 150)}", 1)
