@@ -31,8 +31,10 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
+#: The name may end a longer one, as in DB_PASSWORD or clientSecret; words such as "compass" are no names.
 _CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|credentials?|secret|token|(?:api|private|access)[ _-]?key)\b["']?"""
+    r"""(?:pass(?:word|wd|phrase|code)|(?<!com)(?<!by)(?<!sur)(?<!tres)(?<!over)(?<!under)pass|pwd|credentials?|secret|token"""
+    r"""|(?:api|private|access|secret)[ _-]?key)[0-9]*\b["']?"""
     r"""\x20*(?:[:=]>?|\x20is\x20)\x20*["']?([^\s"'<>,;]{6,})""",
     re.IGNORECASE | re.ASCII,
 )

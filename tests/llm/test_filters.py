@@ -91,6 +91,16 @@ def test_secret_spans(table):
     assert got[4].l == got[5].l == ""
 
 
+@pytest.mark.parametrize("name", ["DB_PASSWORD=", 'client_secret: "', 'userPassword = "', "PGPASS=", "SECRET_KEY=", "my-token2: "])
+def test_names_that_end_in_a_credential_name(name):
+    """The value is made up."""
+    assert [s[:3] for s in secrets.find_spans(f"{name}tR7#kq!9zW")] == [("guess", len(name), len(name) + 10)]
+
+
+def test_words_that_only_end_like_a_credential_name():
+    assert secrets.find_spans("The compass is wonderful, the bypass: unfinished, my passage is comfortable") == []
+
+
 def test_guess_costs_order():
     costs = [secrets.guess_cost(x) for x in ("aaaaaaaaaa", "qwertyuiop", "Password1999", "tR7#kq!9zW")]
     assert max(costs[:3]) < secrets.MIN_COST < costs[3]
