@@ -149,12 +149,16 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     It suits tokenizers that drop white space, as tokens then never span two words. Words seen before
-    are looked up; the memory of words is emptied when it holds ``MAX_WORDS``.
+    are looked up; the memory of words is emptied when it holds ``MAX_WORDS``. Texts that hold a token the
+    tokenizer was given by name, such as ``<|endoftext|>``, are encoded whole, as such tokens may lie inside words.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
+        self.whole = Tokenizer.from_file(tokenizer_file)
+        named = [re.escape(token.content.lower()) for token in self.whole.get_added_tokens_decoder().values()]
+        self.named = re.compile("|".join(named) or r"(?!)")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.mark = self.ids(_MARK)
@@ -199,10 +203,15 @@ class WordEncoder:
         if self.known > MAX_WORDS:
             self.forget()
         code = self.codes.__getitem__
-        found = [[np.fromiter(map(code, words), np.int64, len(words)) for words in words_in(t or "")] for t in texts]
+        whole = {i for i, t in enumerate(texts) if t and self.named.search(t.lower())}
+        cached = ["" if i in whole else t or "" for i, t in enumerate(texts)]
+        found = [[np.fromiter(map(code, words), np.int64, len(words)) for words in words_in(t)] for t in cached]
         self.learn()
         out = []
-        for parts in found:
+        for i, parts in enumerate(found):
+            if i in whole:
+                out.append(np.array(self.whole.encode(texts[i], add_special_tokens=False).ids + [END_TOKEN], np.uint32))
+                continue
             codes = np.concatenate([*parts, np.zeros(0, np.int64)])
             first = self.starts[codes]
             sizes = self.starts[codes + 1] - first

@@ -90,6 +90,16 @@ def test_packing_round_trip(table, words):
     assert packing.pack(table([]), file).count() == 0
 
 
+def test_named_tokens_inside_texts():
+    """Made-up texts with tokens that the tokenizer knows by name."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["One.<|endoftext|>Two", "plain words", "<|startoftext|> a <|endoftext|>", "<|ENDOFTEXT|>", None, "<|endoftext"]
+    tokenizer = Tokenizer.from_file(file)
+    expected = [tokenizer.encode(t or "", add_special_tokens=False).ids + [packing.END_TOKEN] for t in texts]
+    assert [ids.tolist() for ids in packing.encoder(file).encode(texts)] == expected
+    assert 49407 in expected[0]
+
+
 def test_least_squares_uses_up_a_histogram():
     uses = np.array([[2.0, 0, 1], [0, 2, 1]])
     x = packing.non_negative_least_squares(uses, np.array([10.0, 4]))
