@@ -33,10 +33,30 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return clean.select(*[values.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Add ``_id``, which no two rows share, and drop rows that repeat both id and text.
+
+    Only null ids, and further texts of a repeated id, get a new one. It is made from id and text and larger
+    than usual ids, so that a document with an id of its own is kept before them.
+    """
+    text = F.xxhash64("text")
+    ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.min(text).alias("_first"))
+    repeated = written(ids.where("n > 1").select("doc_id", "_first"), "pipeline-repeated")
+    nameless = docs.where("doc_id is null")
+    if repeated.isEmpty() and nameless.isEmpty():
+        return docs.withColumn("_id", F.col("doc_id"))
+    new = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    again = docs.join(repeated, "doc_id").withColumn("_id", F.when(text == F.col("_first"), F.col("doc_id")).otherwise(new))
+    once = docs.where("doc_id is not null").join(repeated, "doc_id", "left_anti").withColumn("_id", F.col("doc_id"))
+    others = again.drop("_first").unionByName(nameless.withColumn("_id", new)).dropDuplicates(["_id"])
+    return written(once.unionByName(others), "pipeline-own-ids")
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    copies = neardup.grouped(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(written(copies, "pipeline-copies"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of every group of near copies, the one with the smallest id."""
+    named = with_own_ids(docs)
+    copies = neardup.grouped(named, "_id").where(~F.col("kept")).select("_id")
+    return named.join(written(copies, "pipeline-copies"), "_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

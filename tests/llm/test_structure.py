@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from edgemeter.llm import neardup, packing, quotes, simhash, warc
 from edgemeter.session import run_folder
 
@@ -28,6 +29,17 @@ def test_near_copies(table, words):
     assert groups(table([])) == {}
 
 
+def test_one_document_of_each_group_stays(spark, table, words):
+    """Made-up rows: some were loaded twice, some lost their id, and id 5 has three texts."""
+    rows = [
+        (1, words(0, 100)), (1, words(0, 100)), (None, words(0, 99)), (None, words(200, 300)), (None, words(200, 300)),
+        (5, words(0, 100)), (5, words(400, 500)), (5, words(400, 499)), (7, words(600, 700)), (8, None),
+    ]
+    left = corpus_pipeline.without_near_copies(spark, table(rows), "").collect()
+    got = sorted((r.doc_id or 0, (r.text or "").split(" ")[0]) for r in left)
+    assert got == [(0, "w200"), (1, "w0"), (5, "w400"), (7, "w600"), (8, "")]
+
+
 def test_groups_match_brute_force(table):
     """A large group of copies around the threshold, where many members don't resemble the leader."""
     pick = random.Random(5)
