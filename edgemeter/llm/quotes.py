@@ -2,10 +2,10 @@
 
 Lines that start with ``>`` are quotes; the number of marks is their level. Each quoted line is normalised,
 hashed and looked up among the own lines of earlier messages in the same folder. The message that
-contributed most of the first-level quotes is the one replied to. Messages come out without quotes and
-without the line that announces them, in reply order.
+contributed most of the first-level quotes is the one replied to; if none of these is found, the next level
+decides. Messages come out without quotes and without the line that announces them, in reply order.
 
-A line that many messages share stands for the earliest of them, so no lookup multiplies rows. Threads are
+A quoted line stands for the latest earlier message that has it, so no lookup multiplies rows. Threads are
 followed by doubling the distance per step, whatever their length, and are never gathered in one task.
 
 Defined results: a null text counts as empty; a message without a found quote starts a conversation; lines
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgemeter.llm.common import slices, written
@@ -66,15 +66,33 @@ def _parser():
     return parsed
 
 
+def originals(messages: DataFrame) -> DataFrame:
+    """(folder, sent, level, size, parent): every quoted line with the latest earlier message that has it as its own.
+
+    Lines are sorted into ranges, so a line that a whole folder repeats is shared out among tasks. What a range
+    needs to know of those before it is one message per line that goes on.
+    """
+    messages = messages.where("folder is not null")
+    own = messages.select("folder", "sent", F.explode("own").alias("line"), F.lit(True).alias("mine"))
+    quoted = messages.select("folder", "sent", F.explode("quoted").alias("q")).select("folder", "sent", "q.*", F.lit(False).alias("mine"))
+    lines = quoted.unionByName(own, allowMissingColumns=True).repartitionByRange("folder", "line", "sent")
+    lines = written(lines.withColumn("part", F.spark_partition_id()), "quotes-lines")
+
+    place = ["folder", "line", "part"]
+    mine = F.when(F.col("mine"), F.col("sent"))
+    earlier = Window.partitionBy("folder", "line").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = lines.groupBy(*place).agg(F.max(mine).alias("last")).select(*place, F.max("last").over(earlier).alias("before"))
+    before = written(before.where("before is not null"), "quotes-before")
+    so_far = Window.partitionBy(*place).orderBy("sent", "mine").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = lines.withColumn("parent", F.max(mine).over(so_far)).where("not mine").join(before, place, "left")
+    return found.select("folder", "sent", "level", "size", F.coalesce("parent", "before").alias("parent")).where("parent is not null")
+
+
 def replies(messages: DataFrame) -> DataFrame:
     """(folder, sent, parent): which earlier message of its folder each message answers."""
-    place = ["folder", "line"]
-    own = messages.select("folder", "sent", F.explode("own").alias("line"))
-    first = written(own.groupBy(*place).agg(F.min("sent").alias("parent")), "quotes-lines")
-    quoted = messages.select("folder", "sent", F.explode("quoted").alias("q")).select("folder", "sent", "q.*")
-    found = quoted.where("level = 1").join(first, place).where("parent < sent")
-    votes = found.groupBy("folder", "sent", "parent").agg(F.sum("size").alias("size"))
-    return votes.groupBy("folder", "sent").agg(F.max(F.struct("size", "parent")).alias("best")).select("folder", "sent", "best.parent")
+    votes = originals(messages).groupBy("folder", "sent", "level", "parent").agg(F.sum("size").alias("size"))
+    best = F.max(F.struct((-F.col("level")).alias("level"), "size", "parent")).alias("best")
+    return votes.groupBy("folder", "sent").agg(best).select("folder", "sent", "best.parent")
 
 
 def threads(links: DataFrame) -> DataFrame:

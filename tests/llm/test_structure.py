@@ -153,3 +153,17 @@ def test_quotes_become_conversations(spark):
     assert got["l", 3] == (1, 1, 1, "Yes.") and got["l", 4] == (1, 3, 2, "Good")
     assert got["l", 2] == (2, None, 0, "Other matter\nThanks") and got["m", 1] == (1, None, 0, "No")
     assert got["l", 5] == (5, None, 0, "") and got[None, 1] == (1, None, 0, "")
+
+
+def test_deeper_quotes_and_repeated_lines(spark):
+    """A made-up list: message 2 is missing, and its quote leads to message 1; many messages say the same."""
+    mails = [("l", 1, "Shall we meet?"), ("l", 3, "Good\n> Yes, at noon.\n> > Shall we meet?"), ("l", 4, "Fine\n> Good\n> > Yes, at noon.\n> > > Shall we meet?")]
+    mails += [("m", n, "Thanks" + "\n> Thanks" * (n % 3 > 0)) for n in range(90)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = quotes.conversations(spark.createDataFrame(mails, "box string, n long, text string"), "box", "n").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    got = {(r.box, r.n): (r.conversation, r.reply_to) for r in rows}
+    assert got["l", 3] == (1, 1) and got["l", 4] == (1, 3)
+    assert all(got["m", n] == (n - n % 3, n - 1 if n % 3 else None) for n in range(90))
