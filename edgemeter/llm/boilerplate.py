@@ -68,19 +68,19 @@ def without_boilerplate(
     documents: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source",
     min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS,
 ) -> DataFrame:
-    """Add ``clean_text`` and ``n_removed`` to every document."""
+    """Add ``clean_text`` and ``n_removed`` to every document; columns that have these names already are replaced."""
     lines = written(hashed_lines(documents, key, text, site, min_chars), "lines")
     found = lines.join(shared_lines(lines, min_sites), ["line", "check"])
     found = found.where(F.struct("doc", "at") != F.col("first"))
-    gone = found.groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("_gone"))
-    gone = gone.select(F.col("doc.id").alias("_id"), F.col("doc.text").alias("_text"), "_gone")
-    same = documents[key].eqNullSafe(F.col("_id")) & (F.xxhash64(documents[text]) == F.col("_text"))
-    kept = F.filter(
-        F.split(text, "\n", -1),
-        lambda line, i: F.coalesce(F.substring(F.col("_mask"), i + 1, F.lit(1)) != F.lit(b"1"), F.lit(True)),
-    )
-    joined = documents.join(gone, same, "left").withColumn("_mask", _mask(F.col("_gone")))
-    clean = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    removed = F.coalesce(F.size("_gone"), F.lit(0)).cast("bigint")
-    joined = joined.withColumn("clean_text", clean).withColumn("n_removed", F.greatest(removed, F.lit(0)))
-    return joined.drop("_id", "_text", "_gone", "_mask")
+    gone = found.groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("gone"))
+    own_key, own_text = F.col("row")[key], F.col("row")[text]
+    same = own_key.eqNullSafe(F.col("doc.id")) & (F.xxhash64(own_text) == F.col("doc.text"))
+    joined = documents.select(F.struct("*").alias("row")).join(gone, same, "left").withColumn("mask", _mask(F.col("gone")))
+    stays = lambda line, i: F.coalesce(F.substring(F.col("mask"), i + 1, F.lit(1)) != F.lit(b"1"), F.lit(True))
+    kept = F.array_join(F.filter(F.split(own_text, "\n", -1), stays), "\n")
+    new = {
+        "clean_text": F.when(F.col("gone").isNull(), own_text).otherwise(kept),
+        "n_removed": F.greatest(F.coalesce(F.size("gone"), F.lit(0)), F.lit(0)).cast("bigint"),
+    }
+    given = [F.col("row")[c].alias(c) for c in documents.columns if c.lower() not in new]
+    return joined.select(*given, *[value.alias(name) for name, value in new.items()])

@@ -167,8 +167,9 @@ def with_hits(
         if not block:
             documents = documents.withColumn(into, found)
             continue
-        documents = written(documents, "decontamination").withColumn("_more", found)
-        documents = documents.withColumn(into, _merged(F.col(into), F.col("_more"))).drop("_more")
+        hits = _merged(F.col("row")[into], F.col("more")).alias(into)
+        rows = written(documents, "decontamination").select(F.struct("*").alias("row"), found.alias("more"))
+        documents = rows.select(*[hits if c == into else F.col("row")[c].alias(c) for c in documents.columns])
     return documents
 
 

@@ -32,7 +32,7 @@ WINDOW = 4096
 END_TOKEN = 2
 BIN = 128
 BLOCK_TOKENS = 4 << 20
-MAX_WORDS = 1_000_000
+MAX_WORDS = 100_000
 _TEXTS = 256
 _TOGETHER = 64
 _PIECE_BYTES = 1 << 20
@@ -149,31 +149,49 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     It suits tokenizers that drop white space, as tokens then never span two words. Words seen before
-    are looked up; the memory of words is emptied when it holds ``MAX_WORDS``. Texts that hold a token the
-    tokenizer was given by name, such as ``<|endoftext|>``, are encoded whole, as such tokens may lie inside words.
+    are looked up. Once ``MAX_WORDS`` are known, those seen only once are forgotten, and at least half of all.
+    Texts that hold a token the tokenizer was given by name, such as ``<|endoftext|>``, are encoded whole, as such
+    tokens may lie inside words.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        self.whole = Tokenizer.from_file(tokenizer_file)
-        named = [re.escape(token.content.lower()) for token in self.whole.get_added_tokens_decoder().values()]
-        self.named = re.compile("|".join(named) or r"(?!)")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        named = [re.escape(token.content.lower()) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.named = re.compile("|".join(named) or r"(?!)")
         self.tokenizer.encode_special_tokens = True
         self.mark = self.ids(_MARK)
         if self.ids(f"Ab. {_MARK}\nb") != self.ids("ab") + self.ids(".") + self.mark + self.ids("b") or len(self.mark) != 1:
             raise ValueError("the tokenizer must drop white space and case")
-        self.forget()
+        self.start_with([])
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def forget(self) -> None:
+    def whole(self, text: str) -> np.ndarray:
+        """Token ids of a text in which named tokens count as such, and the end token."""
+        self.tokenizer.encode_special_tokens = False
+        ids = self.ids(text)
+        self.tokenizer.encode_special_tokens = True
+        return np.array([*ids, END_TOKEN], np.uint32)
+
+    def start_with(self, words: list[bytes]) -> None:
+        """Know only ``words``."""
         self.codes: defaultdict[bytes, int] = defaultdict(count().__next__)
         self.known = 0
         self.starts = np.zeros(1 << 16, np.int64)
         self.flat = np.zeros(1 << 18, np.uint32)
+        self.uses = np.zeros(0, np.int64)
+        for word in words:
+            self.codes[word]
+        self.learn()
+
+    def forget(self) -> None:
+        """Keep the words seen more than once since the last time, and of these the more frequent ones."""
+        often = np.argsort(-self.uses, kind="stable")[: MAX_WORDS // 2]
+        words = list(self.codes)
+        self.start_with([words[i] for i in often[self.uses[often] > 1]])
 
     def learn(self) -> None:
         """Encode the words that got a code since the last call, many in one text with marks between."""
@@ -208,11 +226,13 @@ class WordEncoder:
         found = [[np.fromiter(map(code, words), np.int64, len(words)) for words in words_in(t)] for t in cached]
         self.learn()
         out = []
+        self.uses = np.append(self.uses, np.zeros(self.known - len(self.uses), np.int64))
         for i, parts in enumerate(found):
             if i in whole:
-                out.append(np.array(self.whole.encode(texts[i], add_special_tokens=False).ids + [END_TOKEN], np.uint32))
+                out.append(self.whole(texts[i]))
                 continue
             codes = np.concatenate([*parts, np.zeros(0, np.int64)])
+            np.add.at(self.uses, codes, 1)
             first = self.starts[codes]
             sizes = self.starts[codes + 1] - first
             ends = np.cumsum(sizes)

@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgemeter.llm import boilerplate, decontamination, neardup, packing, quality, secrets, toxicity
+from edgemeter.llm import boilerplate, decontamination, neardup, packing, quality, secrets, topk, toxicity
 from edgemeter.sources.tables import read_table, spread
 
 
 FOLDS = 5
 QUALITY_THRESHOLD = 0.3
+#: Vectors whose id this divides are searched for among all others.
+SEARCHED = 100
 
 
 def held_out(key: str = "doc_id"):
@@ -86,3 +88,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: size of its shingle set, its group of near copies, and whether it stands for the group."""
     documents = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
     return neardup.grouped(documents)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hundredth vector: the ten others with the largest inner product of scaled whole numbers."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return topk.top_k(vectors, vectors.where(F.col("vec_id") % SEARCHED == 0), 10)

@@ -40,6 +40,20 @@ def test_one_document_of_each_group_stays(spark, table, words):
     assert got == [(0, "w200"), (1, "w0"), (5, "w400"), (7, "w600"), (8, "")]
 
 
+def test_stages_leave_columns_of_the_user_alone(spark, words):
+    """Made-up documents with columns that are called like those the stages work with."""
+    names = ["_id", "_first", "row", "id", "first", "stats", "hits", "clean_text", "n_removed", "gone", "mask"]
+    footer = "Made-up footer that all sites show"
+    rows = [(i, f"{words(i * 100, i * 100 + 60)}\n{footer}", f"s{i}", 1, *[f"{n} {i}" for n in names]) for i in range(5)]
+    docs = spark.createDataFrame([*rows, rows[2]], ["doc_id", "text", "source", "n_chars", *names])
+    clean = corpus_pipeline.without_shared_lines(spark, docs, "")
+    left = corpus_pipeline.without_near_copies(spark, clean, "")
+    assert left.columns == docs.columns
+    got = {r.doc_id: r for r in left.collect()}
+    assert len(got) == left.count() == 5 and sum(footer in r.text for r in got.values()) == 1
+    assert all(r[n] == f"{n} {i}" for i, r in got.items() for n in names)
+
+
 def test_groups_match_brute_force(table):
     """A large group of copies around the threshold, where many members don't resemble the leader."""
     pick = random.Random(5)
