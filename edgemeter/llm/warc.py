@@ -1,12 +1,14 @@
 """Write web captures as WARC archives, read archives, and put each transaction together again.
 
 A capture becomes three records: the request, the response (or a revisit, when a response with the same
-payload is archived already) and metadata. The last two kinds of helper records name the response they
-belong to in ``WARC-Concurrent-To``; ``assembled`` joins them into one nested row per capture.
+payload is archived already) and metadata. Request and metadata name the response they belong to in
+``WARC-Concurrent-To``. Other archives link records differently; ``assembled`` follows these links in both
+directions and over any number of steps, and returns one nested row per capture.
 
 Archives are gzipped text files of Spark's own writer with the record end as line separator, so they are
 committed like any table and work on every file system. Reading streams each file through one task,
 cutting at record starts; ``Content-Length`` decides where a record ends, so payloads may hold anything.
+Versions 1.0 and 1.1 are read.
 
 Defined results: a null payload counts as empty; a null address leaves its header out, and line breaks in
 one are dropped; captures with equal keys are archived each for itself; an archive without records gives
@@ -15,6 +17,7 @@ no rows; a request or metadata record without its response gives a row whose res
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,7 +27,8 @@ from pyspark.sql import functions as F
 from edgemeter.llm.common import written
 
 MIN_REVISIT_BYTES = 1000
-_START = b"WARC/1.1\r\n"
+_START = b"WARC/1."
+_VERSION = "WARC/1.1\r\n"
 _END = "\r\n\r\n"
 _BATCH_BYTES = 4 << 20
 
@@ -52,7 +56,7 @@ def _header(name: str, value: Column) -> Column:
 def _record(kind: Column, block: Column, *headers: Column) -> Column:
     """A whole record but for its end, as bytes in a string column."""
     size = _header("Content-Length", F.octet_length(block))
-    return F.concat(F.lit(_START.decode()), _header("WARC-Type", kind), *headers, size, F.lit("\r\n"), block)
+    return F.concat(F.lit(_VERSION), _header("WARC-Type", kind), *headers, size, F.lit("\r\n"), block)
 
 
 def write_archives(captures: DataFrame, path: str) -> None:
@@ -85,29 +89,32 @@ def write_archives(captures: DataFrame, path: str) -> None:
     captures.select(F.explode(records).alias("value")).write.text(path, compression="gzip", lineSep=_END)
 
 
-RECORD = "record_id string, kind string, concurrent_to string, headers map<string,string>, head string, payload binary"
+RECORD = "record_id string, kind string, concurrent_to array<string>, headers map<string,array<string>>, head string, payload binary"
 
 
 def _parsed(data: bytes) -> tuple | None:
-    """The columns of one record, or None while part of its block is missing."""
+    """The columns of one record, or None while part of its block is missing; ``data`` starts within the version."""
     top, _, rest = data.partition(_END.encode())
-    headers = {}
-    for line in top.decode("utf-8", "replace").split("\r\n"):
+    headers: dict[str, list[str]] = {}
+    lines = re.sub(r"\r\n[ \t]+", " ", top.decode("utf-8", "replace")).split("\r\n")
+    for line in lines[1:]:
         name, _, value = line.partition(":")
-        headers[name.strip().lower()] = value.strip()
-    size = int(headers.get("content-length", 0))
+        headers.setdefault(name.strip().lower(), []).append(value.strip())
+    one = lambda name, default=None: headers.get(name, [default])[0]
+    size = int(one("content-length", 0))
     if len(rest) < size:
         return None
     block = rest[:size]
     head, payload = "", block
-    if headers.get("content-type", "").startswith("application/http"):
+    if one("content-type", "").startswith("application/http"):
         start, _, payload = block.partition(_END.encode())
         head = start.decode("utf-8", "replace")
-    return (headers.get("warc-record-id"), headers.get("warc-type"), headers.get("warc-concurrent-to"), list(headers.items()), head, payload)
+    return (one("warc-record-id"), one("warc-type"), headers.get("warc-concurrent-to", []), list(headers.items()), head, payload)
 
 
 def _records(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = [pa.string()] * 3 + [pa.map_(pa.string(), pa.string()), pa.string(), pa.binary()]
+    texts = pa.list_(pa.string())
+    kinds = [pa.string(), pa.string(), texts, pa.map_(pa.string(), texts), pa.string(), pa.binary()]
     names = ["record_id", "kind", "concurrent_to", "headers", "head", "payload"]
     out, size, open_data = [], 0, b""
 
@@ -131,14 +138,38 @@ def _records(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the gzipped archives below ``path``."""
+    """One row per record of the archives below ``path``, gzipped or not; ``headers`` has all values of each header."""
     pieces = spark.read.text(path, lineSep=_START.decode()).select(F.col("value").cast("binary").alias("value"))
     return pieces.mapInArrow(_records, RECORD)
 
 
+def capture_ids(links: DataFrame) -> DataFrame:
+    """(record_id, capture_id): the smallest id that the links (record_id, other) connect a record with."""
+    back = links.select(F.col("other").alias("record_id"), F.col("record_id").alias("other"))
+    links = written(links.unionByName(back), "warc-links")
+    at = links.groupBy("record_id").agg(F.least("record_id", F.min("other")).alias("capture_id"))
+    while True:
+        heard = links.join(at.select(F.col("record_id").alias("other"), "capture_id"), "other").groupBy("record_id").agg(F.min("capture_id").alias("near"))
+        step = at.join(heard, "record_id").select("record_id", F.least("capture_id", "near").alias("capture_id"), (F.col("near") < F.col("capture_id")).alias("moved"))
+        step = written(step, "warc-captures")
+        at = step.drop("moved")
+        if step.where("moved").isEmpty():
+            return at
+
+
 def assembled(records: DataFrame) -> DataFrame:
-    """One nested row per capture: ``response``, ``request`` and ``metadata`` records that belong together."""
+    """One nested row per capture: ``response``, ``request`` and ``metadata`` records that belong together.
+
+    Where every link leads straight to a record without links, as in the archives written here, its target names
+    the capture, and payloads are shuffled once. Otherwise the connected records are found first.
+    """
+    links = written(records.where(F.size("concurrent_to") > 0).select("record_id", "concurrent_to"), "warc-concurrent")
+    pairs = links.select("record_id", F.explode("concurrent_to").alias("other"))
+    chained = pairs.join(links.select(F.col("record_id").alias("other")), "other", "left_semi")
+    if links.where(F.size("concurrent_to") > 1).isEmpty() and chained.isEmpty():
+        named = records.withColumn("capture_id", F.coalesce(F.get("concurrent_to", F.lit(0)), "record_id"))
+    else:
+        named = records.join(capture_ids(pairs), "record_id", "left").withColumn("capture_id", F.coalesce("capture_id", "record_id"))
     own = F.struct("record_id", "kind", "headers", "head", "payload")
     of = lambda *kinds: F.min_by(F.when(F.col("kind").isin(*kinds), own), F.when(F.col("kind").isin(*kinds), F.col("record_id")))
-    groups = records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id"))
-    return groups.agg(of("response", "revisit").alias("response"), of("request").alias("request"), of("metadata").alias("metadata"))
+    return named.groupBy("capture_id").agg(of("response", "revisit").alias("response"), of("request").alias("request"), of("metadata").alias("metadata"))

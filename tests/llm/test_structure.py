@@ -1,5 +1,6 @@
 """Near copies, fingerprints, packing, archives and quotes on small made-up texts."""
 
+import gzip
 import os
 import random
 import zlib
@@ -151,7 +152,27 @@ def test_archives_round_trip(spark):
         b"id: 4\r\n": ("response", b"small"), b"id: 5\r\n": ("response", b""), b"id: 6\r\n": ("response", b""),
     }
     assert all(r.request.head == "GET / HTTP/1.1" for r in got.values())
-    assert got[b"id: 3\r\n"].response.headers["warc-target-uri"] == "http://a.example/x"
+    assert got[b"id: 3\r\n"].response.headers["warc-target-uri"] == ["http://a.example/x"]
+
+
+def test_archive_of_another_program(spark, tmp_path):
+    """A made-up 1.0 archive: the metadata names the response, which names the request; one header is folded, one repeated."""
+    def record(kind, name, block, *headers):
+        top = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", *headers, f"Content-Length: {len(block)}"]
+        return "\r\n".join([*top, "", block, "", ""]).encode()
+
+    http = "Content-Type: application/http"
+    data = record("warcinfo", "i", "software: none") + record("request", "q", "GET / HTTP/1.1\r\n\r\n", http)
+    data += record("response", "r", "HTTP/1.1 200 OK\r\n\r\nWARC/1.0 page", http, "WARC-Concurrent-To: <q>", "X-Note: a\r\n  b", "X-Note: c")
+    data += record("metadata", "m", "fetched: yes", "WARC-Concurrent-To: <r>") + record("response", "z", "alone")
+    for name, opened in (("a.warc", open), ("b.warc.gz", gzip.open)):
+        with opened(tmp_path / name, "wb") as file:
+            file.write(data)
+        rows = warc.assembled(warc.read_archives(spark, str(tmp_path / name))).collect()
+        got = {r.response.record_id: r for r in rows if r.response}
+        assert len(rows) == 3 and bytes(got["<z>"].response.payload) == b"alone"
+        assert bytes(got["<r>"].response.payload) == b"WARC/1.0 page" and got["<r>"].response.headers["x-note"] == ["a b", "c"]
+        assert (got["<r>"].request.record_id, bytes(got["<r>"].metadata.payload)) == ("<q>", b"fetched: yes")
 
 
 def test_quotes_become_conversations(spark):
