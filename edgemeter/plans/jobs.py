@@ -83,29 +83,22 @@ def traffic_backfill_batches(spark: SparkSession, folder: str, cap: int = 500) -
     )
 
 
-def _stored_traffic(spark: SparkSession, folder: str, name: str) -> TrafficStore:
-    """A store that holds the landed traffic table."""
-    store = _new_store(spark, folder, name)
-    store.commit(batch.node_traffic_table(spark, folder), None, [], 0)
-    return store
+def node_traffic_compaction(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the stored partials, day by day, as one row per key, to keep the traffic table small."""
+    return tables.compact_traffic(batch.node_traffic_table(spark, folder), target or run_folder(spark, "node_traffic_compaction"))
 
 
-def node_traffic_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace stored partials, day by day, by one row per key, to keep the traffic table small."""
-    store = _stored_traffic(spark, folder, "node_traffic_compaction")
-    store.merge_days()
-    return store.traffic()
-
-
-def traffic_day_rebuild(spark: SparkSession, folder: str, day: str = "2026-03-02") -> DataFrame:
-    """Replace the stored traffic of ``day`` by a recount of its committed messages; return the merged table.
+def traffic_day_rebuild(spark: SparkSession, folder: str, day: str = "2026-03-02", target: str | None = None) -> DataFrame:
+    """Recount the traffic of ``day`` from its committed messages into ``target``; return the merged table with it.
 
-    Repairs a day whose traffic was lost or counted twice. Other days and the offsets stay as they are.
+    Repairs a day whose traffic was lost or counted twice. The recount takes the place of the day's stored rows;
+    other days and the offsets stay as they are.
     """
-    store = _stored_traffic(spark, folder, "traffic_day_rebuild")
-    recount = batch.committed_traffic(spark, folder)
-    store.replace_day(day, stamp_batch(recount, default_batch_ms(spark, folder)))
-    return merge_partials(store.traffic()).drop("n_partials")
+    target = target or run_folder(spark, "traffic_day_rebuild")
+    of_day = F.coalesce(F.substring("record_time", 1, 10) == day, F.lit(False))
+    stamp_batch(batch.committed_traffic(spark, folder), default_batch_ms(spark, folder)).where(of_day).write.parquet(target)
+    stored = batch.node_traffic_table(spark, folder)
+    return merge_partials(stored.where(~of_day).unionByName(spark.read.schema(stored.schema).parquet(target))).drop("n_partials")
 
 
 def traffic_append(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -2,15 +2,11 @@
 
 Layout below ``root``:
 
-* ``commits/block=<b>/n=<n>``: one small record per published batch, numbered
-  without gaps: its attempt id, submit id and the offset range of every
-  partition it read.
-* ``offsets_base/block=<b>``: the offsets before the first record of a block,
-  with the offset gaps known by then. Every block has 256 records, so a batch
-  reads at most that many, however old the stream is.
+* ``commits/n=<n>``: one small record per published batch, numbered without gaps. It holds the batch's attempt id
+  and the whole offset table after the batch, so the next batch reads this record alone.
 * ``staged`` and ``rejects``: traffic partial rows and rejected lines written by
   executors, partitioned by ``attempt`` (one attempt id per try of a batch).
-* ``pending``: records and snapshots before they are moved into place.
+* ``pending``: records before they are moved into place.
 
 A batch becomes visible only through its commit record. A crash between
 staging and publishing leaves rows no reader sees; the retry stages them again
@@ -21,10 +17,6 @@ that its ranges start at the stored offsets, and moves its record to that
 number. The move fails if the number is taken, so of two writers that passed
 the same check only one publishes. This needs a file system with an atomic
 rename that refuses an existing target, as HDFS has.
-
-:meth:`TrafficStore.merge_days` replaces the rows of whole days by one row per
-key. Its record says up to which number it replaces each day, so readers see
-either the old rows or the new one, and batches committed meanwhile stay.
 """
 
 from __future__ import annotations
@@ -37,26 +29,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edgemeter.operators.offsets import OffsetConflict
-from edgemeter.schemas import TRAFFIC_KEY, TRAFFIC_SCHEMA
+from edgemeter.schemas import TRAFFIC_SCHEMA
 
+#: The first row of a record describes the batch; the others give each partition's next offset, and the range before
+#: the batch's first message of the partition in which no message had arrived.
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("attempt", T.StringType()),
         T.StructField("submit_id", T.LongType()),
+        T.StructField("n_rows", T.LongType()),
         T.StructField("topic", T.StringType()),
         T.StructField("partition_num", T.IntegerType()),
         T.StructField("from_offset", T.LongType()),
-        T.StructField("until_offset", T.LongType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("first_offset", T.LongType()),
-        T.StructField("merged_day", T.StringType()),
-        T.StructField("merged_through", T.LongType()),
+        T.StructField("gap_from", T.LongType()),
+        T.StructField("gap_until", T.LongType()),
     ]
 )
 
-#: Commit records per block; every block starts with a snapshot of the offsets.
-BLOCK = 256
-
 REJECT_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -82,10 +71,6 @@ class TrafficStore:
         self.root = root.rstrip("/")
 
     # ---- paths ----
-    @property
-    def base_path(self) -> str:
-        return f"{self.root}/offsets_base"
-
     @property
     def staged_path(self) -> str:
         return f"{self.root}/staged"
@@ -104,13 +89,19 @@ class TrafficStore:
         files = place.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
         return files, files.makeQualified(place)
 
-    def _numbers(self, path: str) -> list[int]:
-        """The numbers of the ``name=<number>`` folders below ``path``, ascending."""
-        files, place = self._files(path)
-        if not files.exists(place):
-            return []
-        names = [entry.getPath().getName() for entry in files.listStatus(place)]
-        return sorted(int(name.split("=")[1]) for name in names if "=" in name)
+    def _last(self) -> int:
+        """The number of the last record, found by halving, so that a long history is never listed."""
+        files, place = self._files(self.commits_path)
+        taken = lambda n: files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(place, f"n={n}"))
+        if not taken(0):
+            raise FileNotFoundError(f"{self.root} holds no store; create it with its first offsets")
+        low, high = 0, 1
+        while taken(high):
+            low, high = high, 2 * high
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if taken(middle) else (low, middle)
+        return low
 
     def _publish(self, records: DataFrame, target: str) -> bool:
         """Write ``records`` aside and move them to ``target`` in one step; false if it exists already."""
@@ -132,87 +123,49 @@ class TrafficStore:
     # ---- setup ----
     def create(self, offsets: DataFrame) -> "TrafficStore":
         """Record the starting offset table; the store's offsets start from it."""
-        if not self._publish(self._as_records(offsets), f"{self.base_path}/block=0"):
+        first = offsets.select("topic", "partition_num", F.col("from_offset").cast("bigint").alias("from_offset")).collect()
+        if not self._record(None, 0, 0, [(*r, None, None) for r in first], 0):
             raise FileExistsError(f"{self.root} holds a store already")
         return self
 
-    def _as_records(self, offsets: DataFrame) -> DataFrame:
-        """Offsets as ranges without messages, in the columns of commit records."""
-        known = {"topic": "topic", "partition_num": "partition_num"}
-        known |= dict.fromkeys(["from_offset", "until_offset", "first_offset"], "from_offset")
-        return offsets.select(
-            *[F.col(known[f.name]).cast(f.dataType).alias(f.name) if f.name in known else F.lit(None).cast(f.dataType).alias(f.name)
-              for f in COMMIT_SCHEMA]
-        )
-
     # ---- readers ----
-    def commits(self, since: int = 0) -> DataFrame:
-        """Commit records from block ``since`` on, with their number ``n``."""
-        schema = T.StructType([*COMMIT_SCHEMA.fields, T.StructField("block", T.LongType()), T.StructField("n", T.LongType())])
-        blocks = [f"{self.commits_path}/block={b}" for b in self._numbers(self.commits_path) if b >= since]
-        if not blocks:
-            return self.spark.createDataFrame([], schema).drop("block")
-        return self.spark.read.schema(schema).option("basePath", self.commits_path).parquet(*blocks).drop("block")
-
-    def _ranges(self) -> DataFrame:
-        """The latest snapshot and the records since."""
-        block = self._numbers(self.base_path)[-1]
-        base = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.base_path}/block={block}")
-        return base.unionByName(self.commits(block).where(F.col("topic").isNotNull()).drop("n"))
+    def commits(self) -> DataFrame:
+        """All records, with their number ``n``."""
+        schema = T.StructType([*COMMIT_SCHEMA.fields, T.StructField("n", T.LongType())])
+        return self.spark.read.schema(schema).parquet(self.commits_path)
 
     def gaps(self) -> DataFrame:
         """Offset ranges that a commit covered although no message of them had arrived."""
-        gap = self._ranges().where(F.col("first_offset") > F.col("from_offset"))
-        return gap.select("topic", "partition_num", F.col("from_offset").alias("gap_from"), F.col("first_offset").alias("gap_until"))
+        return self.commits().where("gap_from is not null").select("topic", "partition_num", "gap_from", "gap_until")
 
     def offsets(self) -> DataFrame:
-        """Current offset table: per partition the end of its latest committed range."""
-        return self._ranges().groupBy("topic", "partition_num").agg(F.max("until_offset").alias("from_offset"))
-
-    def _next_number(self) -> int:
-        """The number after the last record; opens a new block with a snapshot."""
-        held = [(b, n) for b in self._numbers(self.commits_path)[-2:] for n in self._numbers(f"{self.commits_path}/block={b}")]
-        number = held[-1][1] + 1 if held else 0
-        block = number // BLOCK
-        if block not in self._numbers(self.base_path):
-            gaps = self._ranges().where(F.col("first_offset") > F.col("from_offset"))
-            snapshot = self._as_records(self.offsets()).unionByName(gaps.withColumn("until_offset", F.col("first_offset")))
-            # Another writer's snapshot of the same records is as good.
-            self._publish(snapshot, f"{self.base_path}/block={block}")
-        return number
+        """Current offset table: the next offset to read of every partition."""
+        return self._table(self._last())
+
+    def _table(self, number: int) -> DataFrame:
+        record = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.commits_path}/n={number}")
+        return record.where("topic is not null").select("topic", "partition_num", "from_offset")
 
     def _visible(self, path: str, schema: T.StructType) -> DataFrame:
-        """Staged rows of committed attempts, with the number ``n`` of their record."""
-        commits = self.commits().groupBy("attempt").agg(F.min("n").alias("n"))
+        """Staged rows of committed attempts."""
         if not self._files(path)[0].exists(self._files(path)[1]):
-            return self.spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("n", T.LongType())]))
+            return self.spark.createDataFrame([], schema)
+        attempts = self.commits().where("attempt is not null").select("attempt")
         staged = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])).parquet(path)
-        return staged.join(commits, "attempt").select(*schema.fieldNames(), "n")
-
-    def _numbered_traffic(self) -> DataFrame:
-        """Visible partial rows with their day and record number."""
-        merged = self.commits().where(F.col("merged_day").isNotNull())
-        merged = merged.groupBy(F.col("merged_day").alias("day")).agg(F.max("merged_through").alias("through"))
-        rows = self._visible(self.staged_path, TRAFFIC_SCHEMA)
-        rows = rows.withColumn("day", F.coalesce(F.substring("record_time", 1, 10), F.lit("-")))
-        return rows.join(merged, "day", "left").where(F.col("n") > F.coalesce("through", F.lit(-1))).drop("through")
+        return staged.join(attempts, "attempt", "left_semi").select(*schema.fieldNames())
 
     def traffic(self) -> DataFrame:
         """Committed partial rows: submit id, channel, node, bucket, traffic."""
-        return self._numbered_traffic().select(*TRAFFIC_SCHEMA.fieldNames())
+        return self._visible(self.staged_path, TRAFFIC_SCHEMA)
 
     def rejects(self) -> DataFrame:
         """Committed dead-letter rows with their reason."""
-        return self._visible(self.rejects_path, REJECT_SCHEMA).drop("n")
+        return self._visible(self.rejects_path, REJECT_SCHEMA)
 
     # ---- writer ----
-    def conflicts(self, ranges: Iterable[Row]) -> list[str]:
-        """Problems with applying ``ranges`` to the current offsets (empty when none)."""
-        ranges = list(ranges)
-        if not ranges:
-            return []
-        # The offset table holds one row per partition, so it is small enough to collect.
-        current = {(r["topic"], r["partition_num"]): r["from_offset"] for r in self.offsets().collect()}
+    @staticmethod
+    def conflicts(ranges: Iterable[Row], current: dict[tuple[str, int], int]) -> list[str]:
+        """Problems with applying ``ranges`` to the ``current`` offsets (empty when none)."""
         seen: set[tuple[str, int]] = set()
         problems = []
         for r in ranges:
@@ -239,19 +192,24 @@ class TrafficStore:
         at the stored offset or another writer published first, and :class:`AppendCountMismatch` when the
         staged row count differs from the batch's row count.
         """
-        number = self._next_number()
-        problems = self.conflicts(ranges)
+        last = self._last()
+        # The offset table holds one row per partition, so it is small enough to collect.
+        offsets = {(r["topic"], r["partition_num"]): r["from_offset"] for r in self._table(last).collect()}
+        problems = self.conflicts(ranges, offsets)
         if problems:
             raise OffsetConflict("; ".join(problems))
         attempt, staged = self._stage(traffic, submit_id)
         if rejects is not None:
             rejects.select(*REJECT_SCHEMA.fieldNames()).write.parquet(f"{self.rejects_path}/attempt={attempt}")
-        record = [
-            (attempt, submit_id, r["topic"], r["partition_num"], r["from_offset"], r["until_offset"], staged,
-             (firsts or {}).get((r["topic"], r["partition_num"]), r["from_offset"]), None, None)
-            for r in ranges
-        ]
-        self._record(record or [(attempt, submit_id, None, None, None, None, staged, None, None, None)], number)
+        gaps = {}
+        for r in ranges:
+            key = (r["topic"], r["partition_num"])
+            offsets[key] = r["until_offset"]
+            if (first := (firsts or {}).get(key, r["from_offset"])) > r["from_offset"]:
+                gaps[key] = r["from_offset"], first
+        table = [(*key, offset, *gaps.get(key, (None, None))) for key, offset in offsets.items()]
+        if not self._record(attempt, submit_id, staged, table, last + 1):
+            raise OffsetConflict(f"another writer published record {last + 1} first")
         return staged
 
     def _stage(self, traffic: DataFrame, submit_id: int) -> tuple[str, int]:
@@ -267,31 +225,7 @@ class TrafficStore:
             raise AppendCountMismatch(f"staged {staged} rows, batch produced {expected}")
         return attempt, staged
 
-    def _record(self, rows: list[tuple], number: int) -> None:
-        records = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
-        if not self._publish(records, f"{self.commits_path}/block={number // BLOCK}/n={number}"):
-            raise OffsetConflict(f"another writer published record {number} first")
-
-    def merge_days(self) -> int:
-        """Replace the partial rows of every day that repeats a key by one row per key; return the number of days.
-
-        Totals stay the same, and the submit id is the smallest of the replaced rows. Days without
-        repeated keys are left alone, so a second run changes nothing.
-        """
-        number = self._next_number()
-        rows = self._numbered_traffic().where(F.col("n") < number)
-        keys = rows.groupBy("day", *TRAFFIC_KEY).agg(
-            F.min("submit_id").alias("submit_id"), F.sum("traffic").cast("decimal(38,0)").alias("traffic"), F.count(F.lit(1)).alias("copies")
-        )
-        days = [r["day"] for r in keys.where("copies > 1").select("day").distinct().collect()]
-        if days:
-            self._replace(keys.where(F.col("day").isin(days)), days, number)
-        return len(days)
-
-    def replace_day(self, day: str, traffic: DataFrame) -> None:
-        """Put ``traffic`` in place of all partial rows of ``day`` committed so far, in one step."""
-        self._replace(traffic.where(F.substring("record_time", 1, 10) == day), [day], self._next_number())
-
-    def _replace(self, traffic: DataFrame, days: list[str], number: int) -> None:
-        attempt, staged = self._stage(traffic, 0)
-        self._record([(attempt, 0, None, None, None, None, staged, None, day, number - 1) for day in days], number)
+    def _record(self, attempt: str | None, submit_id: int, n_rows: int, table: list[tuple], number: int) -> bool:
+        """Publish a record under ``number``; false if the number is taken."""
+        rows = [(attempt, submit_id, n_rows, None, None, None, None, None), *[(None, None, None, *r) for r in table]]
+        return self._publish(self.spark.createDataFrame(rows, COMMIT_SCHEMA), f"{self.commits_path}/n={number}")

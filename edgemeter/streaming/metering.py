@@ -27,7 +27,7 @@ from edgemeter.operators.traffic import (
 )
 from edgemeter.schemas import LOG_TOPIC
 from edgemeter.sinks.store import TrafficStore
-from edgemeter.sources.messages import dedup_messages, read_assigned
+from edgemeter.sources.messages import committed_messages, dedup_messages, read_assigned
 from edgemeter.sources.tables import spread
 
 
@@ -63,8 +63,8 @@ def meter_batch(
     sid = submit_id_value(batch_ms, seq)
     if "batch_ms" not in batch.columns:
         batch = batch.withColumn("batch_ms", F.lit(batch_ms).cast("bigint"))
-    fail_on_late_messages(batch, store.gaps())
     stored = store.offsets()
+    fail_on_late_messages(committed_messages(batch, stored, topic), store)
     lines = classified_lines(read_assigned(spread(batch), stored, topic)).persist()
     try:
         ranges = offset_ranges(lines, stored).collect()
@@ -86,12 +86,20 @@ def meter_batch(
         lines.unpersist()
 
 
-def fail_on_late_messages(batch: DataFrame, gaps: DataFrame) -> None:
-    """Raise when a message lies in an offset range that an earlier batch passed over as empty."""
-    if gaps.isEmpty():
+def fail_on_late_messages(below: DataFrame, store: TrafficStore) -> None:
+    """Raise when a message below the stored offsets was never metered, as an earlier batch took its offset for empty.
+
+    Only a batch that repeats committed offsets looks at the empty ranges; there, each message meets the nearest one
+    that starts before it.
+    """
+    key = ["topic", "partition_num"]
+    below = below.select(*key, "msg_offset")
+    if below.isEmpty():
         return
-    inside = (F.col("msg_offset") >= F.col("gap_from")) & (F.col("msg_offset") < F.col("gap_until"))
-    late = batch.select("topic", "partition_num", "msg_offset").join(gaps, ["topic", "partition_num"]).where(inside).first()
+    gaps = store.gaps().select(*key, F.col("gap_from").alias("msg_offset"), "gap_until")
+    nearest = Window.partitionBy(*key).orderBy("msg_offset", F.asc_nulls_last("gap_until"))
+    found = below.unionByName(gaps, allowMissingColumns=True).withColumn("empty_until", F.last("gap_until", ignorenulls=True).over(nearest))
+    late = found.where("gap_until is null and msg_offset < empty_until").first()
     if late:
         raise OffsetConflict(f"a message arrived after its range was committed without it: {late.asDict()}")
 

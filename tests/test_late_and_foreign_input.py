@@ -51,6 +51,17 @@ def test_bandwidth_stream_takes_kafka_messages(spark):
     assert spark.read.parquet(rejects).count() == 1
 
 
+def test_sample_delivered_again_in_a_later_batch_counts_once(spark):
+    """Made-up samples: offset 1 comes again with the second arrival, after a restart."""
+    landing, report, rejects, checkpoint = (run_folder(spark, name) for name in ("landing", "report", "rejects", "cp"))
+    for offsets in ([0, 1, 1], [1, 2]):
+        rows = [("bw_samples", 0, i, None, None, f'{{"uuid":"u","bandwidth":{10**i}}}') for i in offsets]
+        spark.createDataFrame(rows, KAFKA).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(KAFKA).parquet(landing)
+        finish(run_bandwidth_stream(stream, report, rejects, checkpoint, trigger={"availableNow": True}))
+    assert sorted(r.bandwidth for r in spark.read.parquet(report).collect()) == [11.0, 100.0]
+
+
 def test_late_message_of_a_committed_gap_fails(spark):
     store = new_store(spark)
     meter_batch(messages(spark, [line()] * 5, start=5), store, 1704067210000)

@@ -11,7 +11,6 @@ from edgemeter.operators.offsets import OffsetConflict, advance_offsets
 from edgemeter.operators.traffic import merge_partials
 from edgemeter.schemas import OFFSETS_SCHEMA
 from edgemeter.session import run_folder
-from edgemeter.sinks import store as store_module
 from edgemeter.sinks.store import TrafficStore
 from edgemeter.streaming.metering import meter_batch
 from lines import line, messages
@@ -56,7 +55,7 @@ def test_replayed_batch_changes_nothing(spark, store):
     assert again.skipped
     assert offsets_of(store) == {0: 20, 1: 15}
     assert total(store) == 1500
-    assert store.commits().select("attempt").distinct().count() == 1
+    assert store.commits().where("attempt is not null").count() == 1
 
 
 def test_rejected_and_unbilled_lines_still_advance_offsets(spark, store):
@@ -150,27 +149,29 @@ def test_rival_that_publishes_after_the_check_fails_the_batch(spark, store, monk
     assert offsets_of(store) == {0: 13, 1: 10}
 
 
-def test_new_block_starts_from_a_snapshot_with_offsets_and_gaps(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "BLOCK", 2)
+def test_one_record_holds_the_whole_offset_table(spark, store, monkeypatch):
     meter_batch(batch(spark, (12, 14)), store, B1)  # offsets 10 and 11 have not arrived
     for start in (14, 15, 16):
         meter_batch(batch(spark, (start, start + 1), (start - 4, start - 3)), store, B2)
-    assert store._numbers(store.base_path) == [0, 1]
-    assert store.commits(1).select("n").distinct().count() == 2
+    assert store._last() == 4
+    assert {r.partition_num: r.from_offset for r in store._table(2).collect()} == {0: 15, 1: 11}
     assert offsets_of(store) == {0: 17, 1: 13}
     assert total(store) == 800
+    meter_batch(batch(spark, (12, 14)), store, B2)  # a replay of offsets that did arrive
     with pytest.raises(OffsetConflict):
         meter_batch(batch(spark, (10, 11)), store, B2)
+    assert total(store) == 800
 
 
-def test_merged_days_keep_totals_and_later_batches(spark, store):
-    meter_batch(batch(spark, (10, 11)), store, B1)
-    meter_batch(batch(spark, (11, 13)), store, B2)
-    assert store.traffic().count() == 2
-    assert store.merge_days() == 1
-    assert [int(r.traffic) for r in store.traffic().collect()] == [300]
-    assert store.merge_days() == 0
-    meter_batch(batch(spark, (13, 14)), store, B2)
-    assert sorted(int(r.traffic) for r in store.traffic().collect()) == [100, 300]
-    assert offsets_of(store) == {0: 14, 1: 10}
-    assert store.merge_days() == 1 and total(store) == 400
+def test_a_batch_of_new_messages_never_reads_the_gaps(spark, store, monkeypatch):
+    meter_batch(batch(spark, (12, 14)), store, B1)
+    monkeypatch.setattr(TrafficStore, "gaps", None)
+    meter_batch(batch(spark, (16, 17)), store, B2)
+    assert offsets_of(store) == {0: 17, 1: 10}
+
+
+def test_a_store_is_created_once(spark, store):
+    with pytest.raises(FileExistsError):
+        store.create(store.offsets())
+    with pytest.raises(FileNotFoundError):
+        TrafficStore(spark, run_folder(spark, "no-store")).offsets()
