@@ -205,12 +205,11 @@ def channel_node_counts(lines: DataFrame) -> DataFrame:
     return per_day.select("sp_channel", date_text(F.col("_day")).alias("record_date"), "n_nodes", "n_lines")
 
 
-def approx_distinct_clients_per_node(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct client addresses per node and day."""
+def approx_distinct_clients_per_node(logs: DataFrame, registers_log2: int = 13) -> DataFrame:
+    """HyperLogLog estimate of distinct client addresses per node and day; 2^13 registers keep the error near 1 %."""
     day = record_date(record_time(F.col("msec"))).alias("record_date")
-    return logs.groupBy(F.col("device_node").alias("node_tag"), day).agg(
-        F.approx_count_distinct("remote_addr", rsd).cast("double").alias("clients")
-    )
+    clients = F.hll_sketch_estimate(F.hll_sketch_agg("remote_addr", F.lit(registers_log2))).cast("double")
+    return logs.groupBy(F.col("device_node").alias("node_tag"), day).agg(clients.alias("clients"))
 
 
 def cache_hit_ratio_hourly(logs: DataFrame) -> DataFrame:

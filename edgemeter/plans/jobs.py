@@ -16,6 +16,7 @@ from edgemeter.plans import batch
 from edgemeter.schemas import LOG_TOPIC, MESSAGE_KEY
 from edgemeter.session import run_folder
 from edgemeter.sinks import tables
+from edgemeter.sinks.delivery import deliver
 from edgemeter.sinks.store import TrafficStore
 from edgemeter.sinks.tables import append_traffic, archive_logs, publish_messages, upsert_totals, write_dead_letters
 from edgemeter.streaming.metering import meter_batch, run_backfill
@@ -32,6 +33,11 @@ def archive_partition_stats(spark: SparkSession, folder: str, target: str | None
     return tables.archive_partition_stats(raw_log_archive(spark, folder, target))
 
 
+def customer_log_delivery(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Deliver every valid line to its channel's hourly set, in time order; return the manifest."""
+    return deliver(batch.log_topic_messages(spark, folder), target or run_folder(spark, "customer_log_delivery"))
+
+
 def reject_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write every unparseable log line and sample to one dead-letter table; return its rows."""
     target = target or run_folder(spark, "reject_quarantine")

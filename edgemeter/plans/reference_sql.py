@@ -178,6 +178,11 @@ LATE_LINES_SQL = _READABLE + """
 SELECT topic, partition_num, msg_offset, record_time, batch_ms, batch_ms // 1000 - (bucket + 300) AS lateness_s
 FROM lines WHERE batch_ms > (bucket + 300 + 1800) * 1000"""
 
+CUSTOMER_LOG_DELIVERY_SQL = _TOPIC + """
+SELECT sp_channel, substr(record_time, 1, 13) || ':00:00' AS hour, count(*) AS n_lines,
+       CAST(sum(strlen(value)) AS BIGINT) AS n_bytes
+FROM lines JOIN msgs USING (topic, partition_num, msg_offset) GROUP BY ALL"""
+
 HOT_CHANNELS_SQL = _READABLE + """
 , per AS (SELECT sp_channel, count(*) AS n_lines FROM lines GROUP BY ALL)
 SELECT sp_channel, n_lines, n_lines / sum(n_lines) OVER () AS share FROM per

@@ -62,6 +62,7 @@ CASES = {
     "provider_name_variants": (batch.provider_name_variants, sql.PROVIDER_NAME_VARIANTS_SQL),
     "reject_summary": (batch.reject_summary, sql.REJECT_SUMMARY_SQL),
     "reject_quarantine": (jobs.reject_quarantine, sql.REJECT_QUARANTINE_SQL),
+    "customer_log_delivery": (jobs.customer_log_delivery, sql.CUSTOMER_LOG_DELIVERY_SQL),
     "raw_log_archive": (jobs.raw_log_archive, sql.RAW_LOG_ARCHIVE_SQL),
     "traffic_metering_backfill": (jobs.traffic_metering_backfill, sql.TRAFFIC_METERING_BACKFILL_SQL),
     "traffic_history_merge": (jobs.traffic_history_merge, sql.TRAFFIC_HISTORY_MERGE_SQL),
