@@ -61,7 +61,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: credentials of each fixed form, and all spans with those found by guess cost."""
     documents = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
-    found = documents.withColumn("found", secrets.secret_spans("text"))
+    found = documents.withColumn("found", secrets.secret_spans("text", secrets.common_words(documents)))
     of = lambda kind: F.filter("found", lambda s: s["kind"] == kind)
     base = F.filter("found", lambda s: s["kind"] != "guess")
     return found.select(

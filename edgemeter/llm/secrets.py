@@ -4,7 +4,9 @@ Fixed forms come first: values assigned to a credential name, cloud access keys,
 runs. Then every value that stands in a credential context is priced: the cheapest way to split it into
 common words, dates, repeats, keyboard walks and brute-force characters gives the guesses an attacker
 needs. Values that need ``MIN_COST`` orders of magnitude or more are reported as ``guess`` spans, so that
-passwords with unusual characters are found and placeholders such as ``changeme`` are not.
+passwords with unusual characters are found and placeholders such as ``changeme`` are not. ``common_words`` learns
+which words the documents themselves use, so that "the password is incorrect" is none either. References to a
+value kept elsewhere, such as ``${NAME}``, are no guess spans.
 
 Defined results: a null text counts as empty; an empty text has no spans; offsets count code points and
 ends are exclusive; a guess span inside a span of a fixed form is left out, as that one reports it.
@@ -17,7 +19,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -50,7 +52,11 @@ staging temp demo company office computer internet google apple green blue red b
 purple money happy lucky family friend angel flower cookie coffee tiger eagle
 """.split()
 _RANK = {word: i + 1 for i, word in enumerate(WORDS)}
-_LONGEST = max(map(len, WORDS))
+#: Words that are learned from documents, and how many of these must have them.
+MAX_WORDS = 20_000
+MIN_DOCUMENTS = 3
+_LONGEST = 20
+_REFERENCE = re.compile(r"\$[{(]|\$[A-Z_0-9]+$|%[A-Z_0-9]+%$|\{\{|os\.environ|os\.getenv|process\.env|ENV\[")
 _LEET = str.maketrans("013457@$!", "oieastasi")
 #: Rows of keys, and the alphabet, whose neighbours are typed without thought.
 _WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz", "qazwsxedcrfvtgbyhnujmikolp")
@@ -63,7 +69,15 @@ def _brute(char: str) -> float:
     return math.log10(10 if char.isdigit() else 26 if char.isalpha() else 33)
 
 
-def guess_cost(value: str) -> float:
+def common_words(documents: DataFrame, text: str = "text", limit: int = MAX_WORDS) -> dict[str, int]:
+    """Ranks of the words above and of the ``limit`` words of 4 to 20 plain letters that most documents have."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(rf"\b[a-z]{{4,{_LONGEST}}}\b"), F.lit(0)))
+    counts = documents.select(F.explode(words).alias("word")).groupBy("word").count().where(F.col("count") >= MIN_DOCUMENTS)
+    learned = [r.word for r in counts.orderBy(F.desc("count"), "word").limit(limit).collect()]
+    return {word: i + 1 for i, word in enumerate(dict.fromkeys([*WORDS, *learned]))}
+
+
+def guess_cost(value: str, ranks: dict[str, int] = _RANK) -> float:
     """Powers of ten of guesses for the cheapest split of ``value`` into guessable parts."""
     lower = value.lower()
     plain = lower.translate(_LEET)
@@ -81,7 +95,7 @@ def guess_cost(value: str) -> float:
             cost = min(cost, best[end - step] + math.log10(50 * step) + _SPLIT)
         for start in range(max(0, end - _LONGEST), end - 1):
             word = lower[start:end]
-            rank = _RANK.get(word) or (_RANK.get(plain[start:end], 0) * 4)
+            rank = ranks.get(word) or (ranks.get(plain[start:end], 0) * 4)
             if rank:
                 shape = 0 if value[start:end] == word else 1 if value[start:end].istitle() else 2
                 cost = min(cost, best[start] + math.log10(rank + 1) + shape * _SPLIT + _SPLIT)
@@ -92,7 +106,7 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def find_spans(text: str, min_cost: float = MIN_COST) -> list[tuple[str, int, int, float | None]]:
+def find_spans(text: str, min_cost: float = MIN_COST, ranks: dict[str, int] = _RANK) -> list[tuple[str, int, int, float | None]]:
     """(kind, start, end, cost) of every credential, by start and then kind."""
     found = [("assign", *m.span(), None) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span(), None) for m in _ACCESS.finditer(text)]
@@ -102,7 +116,9 @@ def find_spans(text: str, min_cost: float = MIN_COST) -> list[tuple[str, int, in
         start, end = m.span(1)
         value = m[1].rstrip(".)")
         end = start + len(value)
-        if not any(s <= start and end <= e for _, s, e, _ in fixed) and (cost := guess_cost(value)) >= min_cost:
+        if _REFERENCE.match(value) or any(s <= start and end <= e for _, s, e, _ in fixed):
+            continue
+        if (cost := guess_cost(value, ranks)) >= min_cost:
             found.append(("guess", start, end, cost))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -113,14 +129,18 @@ SPANS = ArrayType(StructType([
 ]))
 
 
-@F.arrow_udf(SPANS)
-def secret_spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Array of the spans of each text; ``cost`` is set for guess spans."""
+def secret_spans(text: Column | str, ranks: dict[str, int] = _RANK) -> Column:
+    """Array of the spans of each text; ``cost`` is set for guess spans. ``ranks`` may come from :func:`common_words`."""
     names = ("kind", "start", "end", "cost")
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("cost", pa.float64())]))
-    for batch in batches:
-        rows = [find_spans(t or "") for part in slices(batch) for t in part.to_pylist()]
-        yield pa.array([[dict(zip(names, s, strict=True)) for s in row] for row in rows], kind)
+
+    @F.arrow_udf(SPANS)
+    def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = [find_spans(t or "", ranks=ranks) for part in slices(batch) for t in part.to_pylist()]
+            yield pa.array([[dict(zip(names, s, strict=True)) for s in row] for row in rows], kind)
+
+    return spans(text)
 
 
 def listed(spans: Column) -> Column:

@@ -101,6 +101,16 @@ def test_words_that_only_end_like_a_credential_name():
     assert secrets.find_spans("The compass is wonderful, the bypass: unfinished, my passage is comfortable") == []
 
 
+def test_ordinary_words_and_references_are_no_secrets(table):
+    """Made-up texts; the words are learned from the first ones, the password is not real."""
+    rows = [(i, "An incorrect answer needs persistence") for i in range(3)]
+    rows += [(3, "The password is incorrect"), (4, "The secret is persistence"), (5, "password=${DB_PASSWORD}"), (6, 'token = os.environ["A_TOKEN"]'), (7, "The password is tR7#kq!9zW")]
+    documents = table(rows)
+    spans = documents.select("doc_id", secrets.listed(secrets.secret_spans("text", secrets.common_words(documents))).alias("l"))
+    assert {r.doc_id: r.l for r in spans.collect() if r.l} == {6: "assign:0:18", 7: "guess:16:26"}
+    assert secrets.common_words(table([])).keys() == set(secrets.WORDS)
+
+
 def test_guess_costs_order():
     costs = [secrets.guess_cost(x) for x in ("aaaaaaaaaa", "qwertyuiop", "Password1999", "tR7#kq!9zW")]
     assert max(costs[:3]) < secrets.MIN_COST < costs[3]
