@@ -32,7 +32,7 @@ WINDOW = 4096
 END_TOKEN = 2
 BIN = 128
 BLOCK_TOKENS = 4 << 20
-MAX_WORDS = 100_000
+MAX_WORDS = 200_000
 _TEXTS = 256
 _TOGETHER = 64
 _PIECE_BYTES = 1 << 20
@@ -164,7 +164,9 @@ class WordEncoder:
         self.mark = self.ids(_MARK)
         if self.ids(f"Ab. {_MARK}\nb") != self.ids("ab") + self.ids(".") + self.mark + self.ids("b") or len(self.mark) != 1:
             raise ValueError("the tokenizer must drop white space and case")
-        self.start_with([])
+        self.codes, self.starts = {}, np.zeros(1, np.int64)
+        self.flat, self.uses = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.forget()
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -176,22 +178,24 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         return np.array([*ids, END_TOKEN], np.uint32)
 
-    def start_with(self, words: list[bytes]) -> None:
-        """Know only ``words``."""
-        self.codes: defaultdict[bytes, int] = defaultdict(count().__next__)
-        self.known = 0
-        self.starts = np.zeros(1 << 16, np.int64)
-        self.flat = np.zeros(1 << 18, np.uint32)
-        self.uses = np.zeros(0, np.int64)
-        for word in words:
-            self.codes[word]
-        self.learn()
+    def tokens(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of the words with these codes, one after another, and where each word ends."""
+        first = self.starts[codes]
+        sizes = self.starts[codes + 1] - first
+        ends = np.cumsum(sizes)
+        return self.flat[np.repeat(first - ends + sizes, sizes) + np.arange(sizes.sum())], ends
 
     def forget(self) -> None:
         """Keep the words seen more than once since the last time, and of these the more frequent ones."""
         often = np.argsort(-self.uses, kind="stable")[: MAX_WORDS // 2]
+        often = often[self.uses[often] > 1]
         words = list(self.codes)
-        self.start_with([words[i] for i in often[self.uses[often] > 1]])
+        ids, ends = self.tokens(often)
+        self.known = len(often)
+        self.codes = defaultdict(count(self.known).__next__, {words[i]: code for code, i in enumerate(often)})
+        self.starts = np.concatenate([[0], ends, np.zeros(1 << 16, np.int64)])
+        self.flat = np.concatenate([ids, np.zeros(1 << 18, np.uint32)])
+        self.uses = np.zeros(self.known, np.int64)
 
     def learn(self) -> None:
         """Encode the words that got a code since the last call, many in one text with marks between."""
@@ -233,10 +237,7 @@ class WordEncoder:
                 continue
             codes = np.concatenate([*parts, np.zeros(0, np.int64)])
             np.add.at(self.uses, codes, 1)
-            first = self.starts[codes]
-            sizes = self.starts[codes + 1] - first
-            ends = np.cumsum(sizes)
-            ids = self.flat[np.repeat(first - ends + sizes, sizes) + np.arange(sizes.sum())]
+            ids, _ = self.tokens(codes)
             out.append(np.append(ids, np.uint32(END_TOKEN)))
         return out
 
