@@ -16,7 +16,7 @@ from edgemeter.functions.buckets import (
 )
 from edgemeter.functions.ids import batch_ms_of, sequence_of, submit_id
 from edgemeter.operators.logs import is_billable, billable_bytes_expr, typed_lines
-from edgemeter.operators.offsets import OFFSET_BLOCK, previous_offsets
+from edgemeter.operators.offsets import OFFSET_BLOCK, in_block, neighbours
 from edgemeter.schemas import LOG_FIELDS, MESSAGE_KEY, N_LOG_FIELDS, NUMERIC_POSITIONS
 from edgemeter.sources.messages import dedup_messages
 
@@ -28,12 +28,22 @@ def duplicate_deliveries(messages: DataFrame, block: int = OFFSET_BLOCK) -> Data
     # Digests stand for the text, so no shuffle moves whole lines.
     digests = messages.select(*MESSAGE_KEY, F.sha2("value", 256).alias("value"))
     per_offset = digests.groupBy(*MESSAGE_KEY, "value").agg(F.count(F.lit(1)).alias("_rows"))
-    linked = previous_offsets(per_offset, carry="value", block=block)
-    resent = F.col("value").isNotNull() & (F.col("value") == F.col("prev_value"))
-    per_partition = linked.groupBy("topic", "partition_num").agg(
-        F.count_if(F.col("_rows") > 1).alias("n_landed_twice"),
-        F.sum(F.col("_rows") - 1).alias("n_extra_rows"),
-        F.count_if(F.coalesce(resent, F.lit(False))).alias("n_resent"),
+    keys = ["topic", "partition_num"]
+    blocks = per_offset.groupBy(*keys, in_block(block)).agg(
+        F.count_if(F.col("_rows") > 1).alias("twice"),
+        F.sum(F.col("_rows") - 1).alias("extra"),
+        F.array_sort(F.collect_list(F.struct("msg_offset", "value"))).alias("run"),
+    )
+    again = F.size(F.filter(neighbours("run"), lambda pair: pair["a"]["value"] == pair["b"]["value"]))
+    blocks = blocks.select(
+        *keys, "block", "twice", "extra", again.alias("again"),
+        F.get("run", F.lit(0))["value"].alias("first"), F.element_at("run", -1)["value"].alias("last"),
+    )
+    across = F.col("first") == F.lag("last").over(Window.partitionBy(*keys).orderBy("block"))
+    per_partition = blocks.withColumn("across", F.coalesce(across, F.lit(False)).cast("int")).groupBy(*keys).agg(
+        F.sum("twice").alias("n_landed_twice"),
+        F.sum("extra").alias("n_extra_rows"),
+        F.sum(F.col("again") + F.col("across")).alias("n_resent"),
     )
     return per_partition.where(
         (F.col("n_landed_twice") > 0) | (F.col("n_resent") > 0)

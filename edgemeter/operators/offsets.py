@@ -1,21 +1,21 @@
 """Offset bookkeeping: consumed ranges, compare-and-set advance, seeding, lag and gaps.
 
 Per-partition statistics are plain aggregates (partial sums absorb a hot
-partition). Walks along a partition's offsets are done per offset block: a
-window orders offsets inside one block, and a second window over the tiny
-per-block summaries links neighbouring blocks, so no task ever holds a whole
-partition.
+partition). Walks along a partition's offsets are done per offset block: the
+offsets of a block fit in a small sorted array, and a window over one short
+row per block links neighbouring blocks, so the table is read once and no
+task ever holds a whole partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgemeter.sources.offsets import small_side
 
 # Offsets per block when walking a partition in order.
-OFFSET_BLOCK = 1 << 20
+OFFSET_BLOCK = 1 << 12
 
 
 class OffsetConflict(RuntimeError):
@@ -139,56 +139,27 @@ def committed_replays(offsets: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _blocked(df: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
-    return df.withColumn("_block", F.floor(F.col("msg_offset") / F.lit(block)))
+def in_block(block: int) -> Column:
+    """The number of the offset block that holds a message."""
+    return F.floor(F.col("msg_offset") / F.lit(block)).alias("block")
 
 
-def previous_offsets(distinct_offsets: DataFrame, carry: str | None = None, block: int = OFFSET_BLOCK) -> DataFrame:
-    """Each distinct offset with the next lower present offset of its partition.
-
-    Adds ``prev_offset`` and, when ``carry`` names a column, ``prev_<carry>``:
-    that column's value at the previous offset. Ordered windows run per offset
-    block; the first offset of a block takes the last offset (and value) of
-    the nearest earlier non-empty block from per-block summaries.
-    """
-    keys = ["topic", "partition_num"]
-    carried = [carry] if carry else []
-    blocked = _blocked(distinct_offsets, block)
-    w = Window.partitionBy(*keys, "_block").orderBy("msg_offset")
-    inner = blocked.select(
-        "*",
-        F.lag("msg_offset").over(w).alias("_p"),
-        *[F.lag(c).over(w).alias("_pc") for c in carried],
-        F.lead("msg_offset").over(w).isNull().alias("_is_last"),
-    )
-    # The last row of each block summarises it: its offset and carried value.
-    summary = inner.where("_is_last").select(
-        *keys, "_block", F.col("msg_offset").alias("_last"), *[F.col(c).alias("_last_c") for c in carried]
-    )
-    wb = Window.partitionBy(*keys).orderBy("_block")
-    linked = summary.select(
-        *keys,
-        "_block",
-        F.lag("_last").over(wb).alias("_bp"),
-        *[F.lag("_last_c").over(wb).alias("_bpc") for _ in carried],
+def neighbours(run: str) -> Column:
+    """Each element of the array ``run`` with the one after it, as structs ``(a, b)``."""
+    return F.zip_with(
+        F.slice(run, 1, F.size(run) - 1), F.slice(run, 2, F.size(run) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b"))
     )
-    joined = inner.join(linked, [*keys, "_block"], "left")
-    first = F.col("_p").isNull()
-    out = joined.withColumn("prev_offset", F.when(first, F.col("_bp")).otherwise(F.col("_p")))
-    for c in carried:
-        out = out.withColumn(f"prev_{c}", F.when(first, F.col("_bpc")).otherwise(F.col("_pc")))
-    return out.drop("_block", "_p", "_pc", "_bp", "_bpc", "_is_last")
 
 
 def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Every maximal run of absent offsets inside each partition's span."""
-    distinct = messages.select("topic", "partition_num", "msg_offset").distinct()
-    linked = previous_offsets(distinct, block=block)
-    gaps = linked.where(F.col("msg_offset") - F.col("prev_offset") > 1)
+    keys = ["topic", "partition_num"]
+    runs = messages.groupBy(*keys, in_block(block)).agg(F.array_sort(F.collect_set("msg_offset")).alias("run"))
+    apart = F.filter(neighbours("run"), lambda pair: pair["b"] - pair["a"] > 1)
+    runs = runs.select(*keys, "block", F.get("run", F.lit(0)).alias("first"), F.element_at("run", -1).alias("last"), apart.alias("inside"))
+    before = F.lag("last").over(Window.partitionBy(*keys).orderBy("block"))
+    edge = F.when(F.col("first") - F.col("before") > 1, F.array(F.struct(F.col("before").alias("a"), F.col("first").alias("b"))))
+    gaps = runs.withColumn("before", before).select(*keys, F.inline(F.concat("inside", F.coalesce(edge, F.array()))))
     return gaps.select(
-        "topic",
-        "partition_num",
-        (F.col("prev_offset") + 1).alias("gap_start"),
-        F.col("msg_offset").alias("gap_end"),
-        (F.col("msg_offset") - F.col("prev_offset") - 1).alias("n_missing"),
+        *keys, (F.col("a") + 1).alias("gap_start"), F.col("b").alias("gap_end"), (F.col("b") - F.col("a") - 1).alias("n_missing")
     )

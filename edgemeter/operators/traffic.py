@@ -51,8 +51,8 @@ def valid_lines(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     return dedup_messages(logs)
 
 
-def metered(messages: DataFrame) -> DataFrame:
-    """Billable lines, each message once: envelope, channel, node, bucket, bytes.
+def metered(messages: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Billable lines, each message once: envelope, channel, node, bucket, bytes and the columns of ``also``.
 
     Typing, the billing filter and the byte arithmetic run map-side; only the
     narrow result crosses the de-duplication shuffle. The bucket travels as
@@ -62,7 +62,7 @@ def metered(messages: DataFrame) -> DataFrame:
     envelope = [c for c in ENVELOPE if c in messages.columns]
     billed, bucket, nbytes = _metering_expressions(id(messages.sparkSession._jvm))
     lines = parse_logs(messages).where(billed).select(
-        *envelope, "sp_channel", "device_node", bucket.alias("bucket"), nbytes.alias("bytes")
+        *envelope, "sp_channel", "device_node", bucket.alias("bucket"), nbytes.alias("bytes"), *also
     )
     return dedup_messages(lines)
 

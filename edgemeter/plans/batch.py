@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgemeter.operators import audit, logs, offsets, samples, traffic
-from edgemeter.schemas import LOG_TOPIC, MESSAGE_KEY, SAMPLE_TOPIC
+from edgemeter.operators import audit, logs, offsets, samples, service, traffic
+from edgemeter.schemas import ENVELOPE, LOG_FIELD_NAMES, LOG_TOPIC, MESSAGE_KEY, SAMPLE_TOPIC
 from edgemeter.sources.messages import dedup_messages, read_assigned, read_subscribed, committed_messages
 from edgemeter.sources.offsets import load_offsets
 from edgemeter.sources.tables import read_table, spread
@@ -367,3 +367,33 @@ def cache_hit_ratio_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_class_mix(spark: SparkSession, folder: str) -> DataFrame:
     return audit.status_class_mix(valid_readable_lines(spark, folder, ["sp_channel", "msec", "status"]))
+
+
+# ---- service reports ----------------------------------------------------------
+
+
+def channel_content_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Billable traffic of every directory of a channel's content, to show customers what their bill comes from."""
+    return service.channel_content_traffic(traffic.metered(readable(spark, folder), also=["request_uri"]))
+
+
+def client_visits(spark: SparkSession, folder: str, pause: float = 1800) -> DataFrame:
+    """Each client's requests to a channel, grouped into visits."""
+    lines = traffic.valid_lines(log_topic_messages(spark, folder), ["sp_channel", "remote_addr", "msec", "bytes_sent"])
+    return service.client_visits(lines, pause)
+
+
+def node_response_times_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 95th and 99th percentile response time of each node per hour, to find slow nodes."""
+    typed = logs.typed_lines(log_topic_messages(spark, folder))
+    # A dash reads as 0 in numbers, but it means that nothing was measured.
+    measured = typed.where(F.col("reason").isNull() & (F.get("fields", F.lit(LOG_FIELD_NAMES.index("response_time"))) != "-"))
+    return service.node_response_times_hourly(
+        dedup_messages(measured.select(*ENVELOPE, "device_node", "msec", "response_time"))
+    )
+
+
+def stale_after_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses served from a node's cache after the object had been purged, to check that purges work."""
+    cols = [*service.OBJECT, "msec", "request_method", "status", "segment_type", "is_hit"]
+    return service.stale_after_purge(traffic.valid_lines(log_topic_messages(spark, folder), cols))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgemeter.operators import logs, samples
+from edgemeter.operators import logs, samples, service
 from edgemeter.operators.traffic import merge_partials, metered, node_traffic_partials, stamp_batch
 from edgemeter.plans import batch
 from edgemeter.schemas import LOG_TOPIC, MESSAGE_KEY
@@ -121,3 +121,16 @@ def traffic_history_merge(spark: SparkSession, folder: str, target: str | None =
     upsert_totals(spark, batch.node_traffic_table(spark, folder), target)
     new = node_traffic_partials(metered(batch.readable(spark, folder)))
     return upsert_totals(spark, new, target)
+
+
+def node_clients_monthly(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Add the clients of all readable lines to the stored daily summaries; estimate clients per node and month from these."""
+    target = target or run_folder(spark, "node_clients")
+    lines = logs.parse_logs(batch.readable(spark, folder)).select("device_node", "msec", "remote_addr")
+    return service.clients_per_month(tables.add_client_sketches(service.client_sketches(lines), target))
+
+
+def channel_billing_runs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Bill every day's committed traffic once; return all bills. A run that is already stored is left as it is."""
+    rows = batch.node_traffic_table(spark, folder).unionByName(batch.node_traffic_partials(spark, folder))
+    return tables.store_bills(service.billing_runs(rows), target or run_folder(spark, "channel_bills"))

@@ -500,3 +500,60 @@ SELECT sp_channel, record_time, count(*) AS n_lines,
        count(*) FILTER (WHERE NOT (floor(status / 100) BETWEEN 2 AND 5)) AS n_other,
        count(*) FILTER (WHERE status // 100 = 5) / count(*) AS error_rate
 FROM lines GROUP BY ALL"""
+
+
+CHANNEL_CONTENT_TRAFFIC_SQL = _READABLE + """
+, paths AS (SELECT sp_channel, string_split(request_uri, '?')[1] AS path, bytes FROM lines WHERE billable),
+counted AS (
+  SELECT *, unnest(list_distinct([''] || [path[:i] FOR i IN range(1, length(path) + 1) IF path[i] = '/'])) AS directory
+  FROM paths)
+SELECT sp_channel, directory, CAST(sum(bytes) AS DECIMAL(38,0)) AS traffic, count(*) AS n_lines,
+       count(DISTINCT path) AS n_paths
+FROM counted GROUP BY ALL"""
+
+CLIENT_VISITS_SQL = _TOPIC + """
+, gaps AS (
+  SELECT *, coalesce(msec - lag(msec) OVER (PARTITION BY sp_channel, remote_addr ORDER BY msec) > 1800, true) AS starts
+  FROM lines WHERE msec > 0 AND remote_addr <> '-'),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY sp_channel, remote_addr ORDER BY msec) AS visit FROM gaps)
+SELECT sp_channel, remote_addr, min(msec) AS first_msec, max(msec) AS last_msec, count(*) AS n_lines,
+       CAST(sum(bytes_sent) AS DECIMAL(38,0)) AS bytes
+FROM numbered GROUP BY sp_channel, remote_addr, visit"""
+
+NODE_RESPONSE_TIMES_HOURLY_SQL = _TOPIC + """
+, measured AS (
+  SELECT device_node AS node_tag, substr(record_time, 1, 13) || ':00:00' AS hour, list_sort(list(response_time)) AS t
+  FROM lines JOIN split USING (topic, partition_num, msg_offset)
+  WHERE isfinite(response_time) AND f[7] <> '-' GROUP BY ALL)
+SELECT node_tag, hour, len(t) AS n_lines, t[(len(t) * 50 + 99) // 100] AS p50, t[(len(t) * 95 + 99) // 100] AS p95,
+       t[(len(t) * 99 + 99) // 100] AS p99
+FROM measured"""
+
+STALE_AFTER_PURGE_SQL = _TOPIC + """
+, events AS (
+  SELECT *, request_method = 'PURGE' AS purge FROM lines
+  WHERE msec > 0 AND (request_method = 'PURGE' AND status BETWEEN 200 AND 299 OR billable AND is_hit <> '-')),
+seen AS (
+  SELECT *, max((msec, partition_num, msg_offset)) FILTER (WHERE purge) OVER earlier AS purged,
+         max((msec, partition_num, msg_offset)) FILTER (WHERE NOT purge AND is_hit <> 'HIT') OVER earlier AS fetched
+  FROM events
+  WINDOW earlier AS (PARTITION BY device_node, sp_channel, request_uri ORDER BY msec, partition_num, msg_offset
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT topic, partition_num, msg_offset, device_node AS node_tag, sp_channel, request_uri, msec, purged[1] AS purge_msec
+FROM seen WHERE NOT purge AND is_hit = 'HIT' AND purged IS NOT NULL AND (fetched IS NULL OR fetched < purged)"""
+
+EXACT_NODE_CLIENTS_MONTHLY_SQL = _READABLE + """
+SELECT device_node AS node_tag, substr(record_time, 1, 7) AS month, CAST(count(DISTINCT remote_addr) AS DOUBLE) AS clients
+FROM lines GROUP BY ALL"""
+
+CHANNEL_BILLING_RUNS_SQL = f"""
+WITH stored AS (
+  SELECT submit_id, sp_channel, node_tag, record_time, traffic FROM node_traffic
+  UNION SELECT * FROM ({NODE_TRAFFIC_PARTIALS_SQL})),
+billed AS (
+  SELECT strftime(make_timestamp((((submit_id - 1) >> 17) + 1288834974657) * 1000), '%Y-%m-%d') AS run_date, sp_channel,
+         substr(record_time, 1, 10) AS record_date, traffic
+  FROM stored)
+SELECT run_date, sp_channel, record_date, CAST(sum(traffic) AS DECIMAL(38,0)) AS traffic, record_date < run_date AS adjustment
+FROM billed GROUP BY ALL"""

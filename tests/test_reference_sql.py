@@ -71,6 +71,11 @@ CASES = {
     "traffic_day_rebuild": (jobs.traffic_day_rebuild, sql.TRAFFIC_DAY_REBUILD_SQL),
     "cache_hit_ratio_hourly": (batch.cache_hit_ratio_hourly, sql.CACHE_HIT_RATIO_HOURLY_SQL),
     "status_class_mix": (batch.status_class_mix, sql.STATUS_CLASS_MIX_SQL),
+    "channel_content_traffic": (batch.channel_content_traffic, sql.CHANNEL_CONTENT_TRAFFIC_SQL),
+    "client_visits": (batch.client_visits, sql.CLIENT_VISITS_SQL),
+    "node_response_times_hourly": (batch.node_response_times_hourly, sql.NODE_RESPONSE_TIMES_HOURLY_SQL),
+    "stale_after_purge": (batch.stale_after_purge, sql.STALE_AFTER_PURGE_SQL),
+    "channel_billing_runs": (jobs.channel_billing_runs, sql.CHANNEL_BILLING_RUNS_SQL),
 }
 
 SCALES = ["sf0.001", "odd"]
@@ -95,3 +100,11 @@ def test_distinct_clients_estimate_within_five_percent(spark, data_dir, scale):
         pytest.skip(f"no {scale} tables")
     got = batch.approx_distinct_clients_per_node(spark, folder)
     assert diff_rows(got, folder, sql.EXACT_DISTINCT_CLIENTS_PER_NODE_SQL, rel=0.05) == []
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_monthly_clients_estimate_within_five_percent(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    assert diff_rows(jobs.node_clients_monthly(spark, folder), folder, sql.EXACT_NODE_CLIENTS_MONTHLY_SQL, rel=0.05) == []
