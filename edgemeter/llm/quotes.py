@@ -1,11 +1,11 @@
 """Rebuild conversations from messages that quote one another.
 
-Lines that start with ``>`` are quotes; the number of marks is their level. Each quoted line is normalised,
-hashed and looked up among the own lines of earlier messages in the same folder. The message that
-contributed most of the first-level quotes is the one replied to; if none of these is found, the next level
-decides. Messages come out without quotes and without the line that announces them, in reply order.
+Lines that start with ``>`` are quotes; the number of marks is their level. Quoted passages are normalised,
+hashed and looked up among the own passages of earlier messages in the same folder: line by line, as a whole
+and by runs of five words, so that other line breaks do no harm. The message that contributed most of the
+first-level quotes is the one replied to; if none of these is found, the next level decides. Messages come out without quotes and without the line that announces them, in reply order.
 
-A quoted line stands for the latest earlier message that has it, so no lookup multiplies rows. Threads are
+A quoted line or run stands for the latest earlier message that has it, so no lookup multiplies rows. Threads are
 followed by doubling the distance per step, whatever their length, and are never gathered in one task.
 
 Defined results: a null text counts as empty; a message without a found quote starts a conversation; lines
@@ -18,6 +18,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import groupby
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -28,6 +30,8 @@ from edgemeter.llm.common import slices, written
 _MARKS = re.compile(r"(?:[ \t]{0,3}>)+")
 _WORDS = re.compile(r"[^\W_]+")
 _ANNOUNCED = re.compile(r"\S.*:\s*")
+RUN_WORDS = 5
+RUN_EVERY = 8
 PARSED = "struct<body:string,own:array<bigint>,quoted:array<struct<level:int,line:bigint,size:int>>>"
 
 
@@ -36,19 +40,36 @@ def line_key(line: str) -> str:
     return " ".join(_WORDS.findall(line.lower()))
 
 
+def passage_keys(lines: list[str]) -> set[str]:
+    """What a passage can be recognised by: its lines, the whole of it, and runs of words across line ends.
+
+    Runs end at words that a hash picks, so both sides pick the same ones however the passage is wrapped.
+    """
+    whole = " ".join(lines)
+    words = whole.split(" ")
+    ends = [i for i in range(RUN_WORDS, len(words) + 1) if crc32(words[i - 1].encode()) % RUN_EVERY == 0]
+    return {*lines, whole, *(" ".join(words[i - RUN_WORDS : i]) for i in ends)}
+
+
 def parse(text: str) -> dict:
-    """The message without quotes, the keys of its own lines, and its quoted lines with their level."""
-    own, quoted, inside = [], [], False
+    """The message without quotes, the keys of its own passages, and those of its quoted ones with their level."""
+    body, lines = [], []
     for line in text.split("\n"):
         marks = _MARKS.match(line)
-        if marks and not inside and own and _ANNOUNCED.fullmatch(own[-1]):
-            own.pop()
-        inside = bool(marks)
+        if marks and lines and not lines[-1][0] and _ANNOUNCED.fullmatch(body[-1]):
+            body.pop()
+            lines.pop()
         if not marks:
-            own.append(line)
-        elif key := line_key(line[marks.end() :]):
-            quoted.append({"level": marks[0].count(">"), "line": _hash(key), "size": len(key)})
-    return {"body": "\n".join(own).strip(), "own": sorted({_hash(k) for x in own if (k := line_key(x))}), "quoted": quoted}
+            body.append(line)
+        lines.append((marks[0].count(">") if marks else 0, line_key(line[marks.end() :] if marks else line)))
+    own, quoted = set(), []
+    for (level, has_words), passage in groupby(lines, lambda x: (x[0], bool(x[1]))):
+        keys = passage_keys([key for _, key in passage]) if has_words else ()
+        if level:
+            quoted += [{"level": level, "line": _hash(k), "size": len(k)} for k in keys]
+        else:
+            own.update(map(_hash, keys))
+    return {"body": "\n".join(body).strip(), "own": sorted(own), "quoted": quoted}
 
 
 def _hash(key: str) -> int:

@@ -202,3 +202,15 @@ def test_deeper_quotes_and_repeated_lines(spark):
     got = {(r.box, r.n): (r.conversation, r.reply_to) for r in rows}
     assert got["l", 3] == (1, 1) and got["l", 4] == (1, 3)
     assert all(got["m", n] == (n - n % 3, n - 1 if n % 3 else None) for n in range(90))
+
+
+def test_quotes_with_other_line_breaks(spark):
+    """Made-up paragraphs, quoted by programs that wrap them elsewhere."""
+    words = [f"w{i * i % 97}" for i in range(60)]
+    wrap = lambda part, width, mark="": "\n".join(mark + " ".join(part[i : i + width]) for i in range(0, len(part), width))
+    mails = [
+        (1, "Meet at noon\nby the old bridge?\n\nBye"), (2, wrap(words, 12)), (3, "Fine\n> Meet at\n> noon by the old\n> bridge?"),
+        (4, wrap(words, 7, "> ") + "\nYes"), (5, "Part\n" + wrap(words[9:50], 8, "> ")), (6, "> old bridge noon\nNew"),
+    ]
+    rows = quotes.conversations(spark.createDataFrame([("l", *m) for m in mails], "box string, n long, text string"), "box", "n").collect()
+    assert {r.n: r.reply_to for r in rows} == {1: None, 2: None, 3: 1, 4: 2, 5: 2, 6: None}
