@@ -55,7 +55,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     chain = toxicity.train(documents, labels, ["junk", "toxic"])
     scored = documents.withColumn("p", chain.probabilities("text"))
     scored = scored.select("doc_id", held_out().alias("held_out"), F.col("p")[0].alias("junk_score"), F.col("p")[1].alias("score"))
-    return scored.withColumn("toxic", F.col("score") >= 0.5)
+    return scored.withColumn("toxic", F.col("score") >= chain.thresholds[1])
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

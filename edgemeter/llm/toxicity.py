@@ -29,6 +29,7 @@ from edgemeter.llm.quality import bounded_sample
 MAX_TRAINING_ROWS = 20_000
 MAX_FEATURES = 400
 FOLDS = 4
+THRESHOLDS = (0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.45, 0.5)
 _WORD = re.compile(r"\w+")
 
 
@@ -62,13 +63,26 @@ def apply_logistic(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30)))
 
 
+def best_threshold(scores: np.ndarray, y: np.ndarray) -> float:
+    """The threshold with the best balance of misses and false alarms (F1); the highest of equals."""
+    def balance(threshold: float) -> float:
+        found = scores >= threshold
+        return (found & (y == 1)).sum() / max(1, found.sum() + (y == 1).sum())
+
+    return max(THRESHOLDS, key=lambda t: (balance(t), t))
+
+
 @dataclass(frozen=True)
 class Chain:
-    """One row of weights per category: features, earlier categories, intercept."""
+    """One row of weights per category: features, earlier categories, intercept.
+
+    A probability from ``thresholds`` on means that the text belongs to the category.
+    """
 
     categories: tuple[str, ...]
     vocabulary: dict[str, int]
     weights: tuple[np.ndarray, ...]
+    thresholds: tuple[float, ...]
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         for w in self.weights:
@@ -97,17 +111,21 @@ def _scorer(chain: Chain):
     return score
 
 
-def fit_chain(x: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Fit one model per label column, feeding each with the out-of-fold output of those before."""
-    weights = []
+def fit_chain(x: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[float, ...]]:
+    """Fit one model per label column, feeding each with the out-of-fold output of those before.
+
+    Returns the weights and, chosen by the same out-of-fold output, the thresholds.
+    """
+    weights, thresholds = [], []
     for y in labels.T:
         weights.append(fit_logistic(x, y))
         honest = np.zeros(len(x))
         for k in np.unique(fold):
             out = fold == k
             honest[out] = apply_logistic(x[out], fit_logistic(x[~out], y[~out]) if (~out).any() else weights[-1])
+        thresholds.append(best_threshold(honest, y))
         x = np.hstack([x, honest[:, None]])
-    return tuple(weights)
+    return tuple(weights), tuple(thresholds)
 
 
 def train(
@@ -134,4 +152,4 @@ def train(
     for i, r in enumerate(rows):
         x[i, [vocabulary[f] for f in r.features]] = 1
     y = np.array([[r[c] for c in categories] for r in rows], float).reshape(-1, len(categories))
-    return Chain(tuple(categories), vocabulary, fit_chain(x, y, np.array([r.row % FOLDS for r in rows])))
+    return Chain(tuple(categories), vocabulary, *fit_chain(x, y, np.array([r.row % FOLDS for r in rows])))

@@ -75,6 +75,13 @@ def test_chain_uses_earlier_categories(spark, table):
     assert len(got[500]) == 2 and len(chain.weights[1]) == len(chain.weights[0]) + 1
 
 
+def test_threshold_balances_misses_and_false_alarms():
+    y = np.array([1, 1, 1, 0, 0, 0])
+    assert toxicity.best_threshold(np.array([0.9, 0.6, 0.32, 0.28, 0.1, 0.0]), y) == 0.3
+    assert toxicity.best_threshold(np.array([0.9, 0.8, 0.7, 0.1, 0.1, 0.0]), y) == 0.5
+    assert toxicity.best_threshold(np.zeros(6), np.zeros(6)) == 0.5
+
+
 def test_logistic_fit_without_features():
     w = toxicity.fit_logistic(np.zeros((8, 0)), np.array([1.0] * 6 + [0.0] * 2))
     assert abs(toxicity.apply_logistic(np.zeros((1, 0)), w)[0] - 0.75) < 0.01
