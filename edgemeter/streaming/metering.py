@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from edgemeter.functions.ids import submit_id_value
 from edgemeter.operators.logs import fail_on_rejects
-from edgemeter.operators.offsets import OFFSET_BLOCK, OffsetConflict, offset_ranges
+from edgemeter.operators.offsets import OffsetConflict, offset_ranges
 from edgemeter.operators.traffic import (
     classified_lines,
     metered_from_classified,
@@ -30,6 +30,9 @@ from edgemeter.sinks.store import TrafficStore
 from edgemeter.sources.messages import committed_messages, dedup_messages, read_assigned
 from edgemeter.sources.tables import spread
 
+# Offsets numbered in one task when a backlog is cut into batches.
+NUMBERING_BLOCK = 1 << 20
+
 
 @dataclass
 class BatchResult:
@@ -135,7 +138,7 @@ def run_traffic_stream(
 
 
 def capped_batches(
-    messages: DataFrame, offsets: DataFrame, cap: int, topic: str = LOG_TOPIC, block: int = OFFSET_BLOCK
+    messages: DataFrame, offsets: DataFrame, cap: int, topic: str = LOG_TOPIC, block: int = NUMBERING_BLOCK
 ) -> DataFrame:
     """Number every readable message with the catch-up batch that will read it.
 
