@@ -5,7 +5,8 @@ Layout below ``root``:
 * ``commits/n=<n>``: one small record per published batch, numbered without gaps. It holds the batch's attempt id
   and the whole offset table after the batch, so the next batch reads this record alone.
 * ``staged`` and ``rejects``: traffic partial rows and rejected lines written by
-  executors, partitioned by ``attempt`` (one attempt id per try of a batch).
+  executors, partitioned by ``attempt`` (one attempt id per try of a batch, or of a series
+  of batches, whose rows are told apart by their submit id).
 * ``pending``: records before they are moved into place.
 
 A batch becomes visible only through its commit record. A crash between
@@ -22,9 +23,9 @@ rename that refuses an existing target, as HDFS has.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,18 +108,27 @@ class TrafficStore:
         """Write ``records`` aside and move them to ``target`` in one step; false if it exists already."""
         pending = f"{self.root}/pending/{uuid.uuid4().hex}"
         records.coalesce(1).write.parquet(pending)
-        files, place = self._files(target)
-        files.mkdirs(place.getParent())
+        return self._mover()(pending, target)
+
+    def _mover(self) -> Callable[[str, str], bool]:
+        """A function that moves a folder in one step; it returns false if the target exists already."""
+        files, place = self._files(self.commits_path)
+        files.mkdirs(place)
         hadoop = self.spark._jvm.org.apache.hadoop.fs
         no_options = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
         context = hadoop.FileContext.getFileContext(place.toUri(), files.getConf())
-        try:
-            context.rename(self._files(pending)[1], place, no_options)
-        except Exception as exc:
-            if "FileAlreadyExistsException" in str(exc):
-                return False
-            raise
-        return True
+        to_path = hadoop.Path
+
+        def move(pending: str, target: str) -> bool:
+            try:
+                context.rename(to_path(pending), to_path(target), no_options)
+            except Exception as exc:
+                if "FileAlreadyExistsException" in str(exc):
+                    return False
+                raise
+            return True
+
+        return move
 
     # ---- setup ----
     def create(self, offsets: DataFrame) -> "TrafficStore":
@@ -130,13 +140,17 @@ class TrafficStore:
 
     # ---- readers ----
     def commits(self) -> DataFrame:
-        """All records, with their number ``n``."""
+        """One row per published batch: its number ``n``, attempt, submit id and count of traffic rows."""
+        return self._records().where("attempt is not null").select("n", "attempt", "submit_id", "n_rows")
+
+    def _records(self) -> DataFrame:
+        """All rows of all records, with the record's number ``n``."""
         schema = T.StructType([*COMMIT_SCHEMA.fields, T.StructField("n", T.LongType())])
         return self.spark.read.schema(schema).parquet(self.commits_path)
 
     def gaps(self) -> DataFrame:
         """Offset ranges that a commit covered although no message of them had arrived."""
-        return self.commits().where("gap_from is not null").select("topic", "partition_num", "gap_from", "gap_until")
+        return self._records().where("gap_from is not null").select("topic", "partition_num", "gap_from", "gap_until")
 
     def offsets(self) -> DataFrame:
         """Current offset table: the next offset to read of every partition."""
@@ -147,12 +161,15 @@ class TrafficStore:
         return record.where("topic is not null").select("topic", "partition_num", "from_offset")
 
     def _visible(self, path: str, schema: T.StructType) -> DataFrame:
-        """Staged rows of committed attempts."""
+        """Staged rows of committed batches; rows without a submit id belong to their attempt's only batch."""
         if not self._files(path)[0].exists(self._files(path)[1]):
             return self.spark.createDataFrame([], schema)
-        attempts = self.commits().where("attempt is not null").select("attempt")
-        staged = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])).parquet(path)
-        return staged.join(attempts, "attempt", "left_semi").select(*schema.fieldNames())
+        published = self.commits().select(F.col("attempt").alias("published"), F.col("submit_id").alias("published_id"))
+        names = [T.StructField("attempt", T.StringType()), T.StructField("submit_id", T.LongType())]
+        names = [f for f in names if f.name not in schema.fieldNames()]
+        staged = self.spark.read.schema(T.StructType([*schema.fields, *names])).parquet(path)
+        own = (F.col("attempt") == F.col("published")) & (F.col("submit_id").isNull() | (F.col("submit_id") == F.col("published_id")))
+        return staged.join(published, own, "left_semi").select(*schema.fieldNames())
 
     def traffic(self) -> DataFrame:
         """Committed partial rows: submit id, channel, node, bucket, traffic."""
@@ -212,6 +229,51 @@ class TrafficStore:
             raise OffsetConflict(f"another writer published record {last + 1} first")
         return staged
 
+    def commit_series(self, traffic: DataFrame, rejects: DataFrame, ranges: DataFrame) -> DataFrame:
+        """Stage the rows of many batches together, then publish the batches one after another.
+
+        ``ranges`` gives, for each batch (``batch_no``, from 1 without gaps, and ``submit_id``) and partition, the lowest
+        offset read as ``first_offset`` and the end as ``until_offset``. Rows and rejects name their batch by submit id,
+        so each batch becomes visible with its own record, together with its offsets. The number of Spark jobs doesn't
+        depend on the number of batches. Returns the published traffic rows per ``submit_id``.
+
+        Raises :class:`OffsetConflict` when messages were committed before, or when another writer publishes
+        meanwhile; batches published until then stay.
+        """
+        last = self._last()
+        partition = ["topic", "partition_num"]
+        stored = self._table(last)
+        starts = ranges.groupBy(*partition).agg(F.min("first_offset").alias("first_offset")).join(stored, partition, "left")
+        conflict = starts.where("from_offset is null or first_offset < from_offset").first()
+        if conflict:
+            raise OffsetConflict(f"the series does not start at the stored offset: {conflict.asDict()}")
+        n_batches, first_id = ranges.agg(F.max("batch_no"), F.min("submit_id")).first()
+        attempt, _ = self._stage(traffic, first_id)
+        rejects.select(*REJECT_SCHEMA.fieldNames(), "submit_id").write.parquet(f"{self.rejects_path}/attempt={attempt}")
+        staged = self.spark.read.schema(TRAFFIC_SCHEMA).parquet(f"{self.staged_path}/attempt={attempt}")
+        counts = staged.groupBy("submit_id").agg(F.count(F.lit(1)).alias("n_rows"))
+
+        heads = ranges.select("batch_no", "submit_id").distinct().join(counts, "submit_id", "left")
+        heads = heads.select("batch_no", F.lit(attempt).alias("attempt"), "submit_id", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+        earlier = Window.partitionBy(*partition).orderBy("batch_no")
+        until = lambda rows: F.coalesce(F.last("until_offset", ignorenulls=True).over(rows), "from_offset")
+        table = self.spark.range(1, (n_batches or 0) + 1).select(F.col("id").cast("int").alias("batch_no")).crossJoin(F.broadcast(stored))
+        table = table.join(ranges.drop("submit_id"), ["batch_no", *partition], "left").select(
+            "batch_no", *partition, "first_offset", until(earlier).alias("from_offset"),
+            until(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("start"),
+        )
+        gap = F.col("first_offset") > F.col("start")
+        table = table.withColumns({"gap_from": F.when(gap, F.col("start")), "gap_until": F.when(gap, F.col("first_offset"))})
+        records = heads.unionByName(table.drop("first_offset", "start"), allowMissingColumns=True)
+        records = records.select(*COMMIT_SCHEMA.fieldNames(), (F.col("batch_no") + last).alias("n"))
+        pending = f"{self.root}/pending/{uuid.uuid4().hex}"
+        records.repartition(self.spark.sparkContext.defaultParallelism, "n").write.partitionBy("n").parquet(pending)
+        move = self._mover()
+        for n in range(last + 1, last + 1 + (n_batches or 0)):
+            if not move(f"{pending}/n={n}", f"{self.commits_path}/n={n}"):
+                raise OffsetConflict(f"another writer published record {n} first")
+        return counts
+
     def _stage(self, traffic: DataFrame, submit_id: int) -> tuple[str, int]:
         """Write rows that no reader sees yet; return their attempt id and checked count."""
         attempt = f"{submit_id}-{uuid.uuid4().hex}"

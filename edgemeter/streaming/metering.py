@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgemeter.functions.ids import submit_id_value
+from edgemeter.functions.ids import submit_id, submit_id_value
 from edgemeter.operators.logs import fail_on_rejects
 from edgemeter.operators.offsets import OffsetConflict, offset_ranges
 from edgemeter.operators.traffic import (
     classified_lines,
+    fill_defaults,
     metered_from_classified,
     node_traffic,
     rejects_from_classified,
@@ -178,18 +179,31 @@ def run_backfill(
 ) -> DataFrame:
     """Catch up a backlog in successive batches of at most ``cap`` messages per partition.
 
-    The batch number of every readable message is computed once and written
-    under ``work_dir`` partitioned by batch (this also cuts the lineage);
-    each loop step reads one batch partition and commits it. Returns one row
-    per batch: ``batch_no``, ``n_messages``, ``n_rows``.
+    Every readable line is parsed and numbered with its batch once and written
+    under ``work_dir``. The rows of all batches are aggregated together; each
+    batch is then committed on its own, in order, with its offsets. Returns one
+    row per batch: ``batch_no``, ``n_messages``, ``n_rows``.
     """
-    numbered = capped_batches(messages, store.offsets(), cap, topic)
-    numbered.write.mode("errorifexists").partitionBy("batch_no").parquet(work_dir)
-    planned = spark.read.parquet(work_dir)
-    n_batches = planned.agg(F.max("batch_no")).first()[0] or 0
-    results = []
-    for k in range(1, n_batches + 1):
-        batch = planned.where(F.col("batch_no") == k).drop("batch_no")
-        r = meter_batch(batch, store, first_batch_ms + (k - 1) * interval_ms, topic)
-        results.append((k, r.n_messages, r.n_rows))
-    return spark.createDataFrame(results, "batch_no int, n_messages bigint, n_rows bigint")
+    stored = store.offsets()
+    parsed = classified_lines(spread(read_assigned(messages, stored, topic)))
+    parsed.write.mode("errorifexists").parquet(f"{work_dir}/parsed")
+    lines = capped_batches(spark.read.schema(parsed.schema).parquet(f"{work_dir}/parsed"), stored, cap, topic)
+    batch_ms = F.lit(first_batch_ms).cast("bigint") + (F.col("batch_no") - 1) * F.lit(interval_ms).cast("bigint")
+    lines = lines.withColumn("submit_id", submit_id(batch_ms))
+    if "batch_ms" not in lines.columns:
+        lines = lines.withColumn("batch_ms", batch_ms)
+    lines.write.parquet(f"{work_dir}/lines")
+    lines = spark.read.schema(lines.schema).parquet(f"{work_dir}/lines")
+
+    ranges = lines.groupBy("batch_no", "submit_id", "topic", "partition_num").agg(
+        F.min("msg_offset").alias("first_offset"),
+        (F.max("msg_offset") + 1).alias("until_offset"),
+        F.count_distinct("msg_offset").alias("n_messages"),
+    )
+    ranges.write.parquet(f"{work_dir}/ranges")
+    ranges = spark.read.schema(ranges.schema).parquet(f"{work_dir}/ranges")
+
+    traffic = fill_defaults(node_traffic(lines.where("billable"), by=("submit_id",)))
+    n_rows = store.commit_series(traffic, lines.where("reason is not null"), ranges.drop("n_messages"))
+    batches = ranges.groupBy("batch_no", "submit_id").agg(F.sum("n_messages").alias("n_messages"))
+    return batches.join(n_rows, "submit_id", "left").select("batch_no", "n_messages", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))

@@ -12,7 +12,7 @@ from edgemeter.operators.traffic import merge_partials
 from edgemeter.schemas import OFFSETS_SCHEMA
 from edgemeter.session import run_folder
 from edgemeter.sinks.store import TrafficStore
-from edgemeter.streaming.metering import meter_batch
+from edgemeter.streaming.metering import meter_batch, run_backfill
 from lines import line, messages
 
 B1 = 1704067210000
@@ -175,3 +175,33 @@ def test_a_store_is_created_once(spark, store):
         store.create(store.offsets())
     with pytest.raises(FileNotFoundError):
         TrafficStore(spark, run_folder(spark, "no-store")).offsets()
+
+
+def test_a_backlog_of_many_batches_takes_no_more_jobs_than_one_batch(spark, store):
+    backlog = batch(spark, (12, 42), (10, 15)).unionByName(messages(spark, ["bad line"], partition=1, start=15))
+    jobs = {}
+    for cap in (30, 1):
+        own = TrafficStore(spark, run_folder(spark, "backlog-test")).create(store.offsets())
+        spark.sparkContext.setJobGroup(own.root, "catch-up")
+        report = run_backfill(spark, backlog, own, cap, f"{own.root}/planned", B1).orderBy("batch_no").collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs[cap] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(own.root))
+        assert total(own) == 3500 and offsets_of(own) == {0: 42, 1: 16}
+        assert [r.reason for r in own.rejects().collect()] == ["field_count"]
+    assert jobs[1] <= jobs[30] + 10
+    assert [tuple(r) for r in report] == [(k, 1 + (k <= 6), 1) for k in range(1, 31)]
+    assert {r.partition_num: r.from_offset for r in own._table(3).collect()} == {0: 15, 1: 13}
+    assert [tuple(r) for r in own.gaps().collect()] == [("edge_access", 0, 10, 12)]
+
+
+def test_each_batch_of_a_series_becomes_visible_with_its_own_record(spark, store, monkeypatch):
+    mover = store._mover
+
+    def rival():
+        move = mover()
+        return lambda pending, target: not target.endswith("n=3") and move(pending, target)
+
+    monkeypatch.setattr(store, "_mover", rival)
+    with pytest.raises(OffsetConflict):
+        run_backfill(spark, batch(spark, (10, 14)), store, 1, f"{store.root}/planned", B1)
+    assert total(store) == 200 and offsets_of(store) == {0: 12, 1: 10}
