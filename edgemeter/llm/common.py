@@ -10,10 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edgemeter.session import run_folder
 
 SLICE_BYTES = 4 << 20
+#: Numbers that keys are hashed to, to tell which rows of a table may have a partner; so many can be broadcast.
+MARKS = 1 << 20
 _PIECE = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -32,6 +35,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _marked(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
+    """Rows whose key shares its mark with one of ``keys`` (``left_semi``), or with none (``left_anti``)."""
+    mark = F.pmod(F.xxhash64(key), F.lit(MARKS))
+    marks = keys.select(mark.alias("mark")).distinct()
+    return rows.join(F.broadcast(marks), mark == marks["mark"], how)
+
+
+def among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``keys``. Only rows that may be are shuffled, which spares the texts of the others."""
+    return _marked(rows, keys, key, "left_semi").join(keys, key, "left_semi")
+
+
+def without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not in ``keys``. Only rows that may be in it are shuffled; ``rows`` is read twice."""
+    unsure = _marked(rows, keys, key, "left_semi").join(keys, key, "left_anti")
+    return _marked(rows, keys, key, "left_anti").unionByName(unsure.select(*rows.columns))
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut an Arrow array of texts into runs of about ``limit`` bytes and 10,000 rows, one row at least."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)

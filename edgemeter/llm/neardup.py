@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgemeter.llm.common import mixed, slices, word_hashes, written
+from edgemeter.llm.common import among, mixed, slices, word_hashes, written
 
 SHINGLE = 5
 BINS = 128
@@ -219,8 +219,7 @@ def grouped(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     buckets = places.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     buckets = written(buckets.where("leader < last").select("band", "leader"), "neardup-buckets")
     members = written(places.join(buckets, "band"), "neardup-members")
-    texts = documents.withColumnRenamed("id", "node").join(members.select("node").distinct(), "node", "left_semi")
-    texts = written(texts, "neardup-texts")
+    texts = written(among(documents.withColumnRenamed("id", "node"), members.select("node"), "node"), "neardup-texts")
 
     alike = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * PERCENT
     sizes = sets.select(F.col("node").alias("leader"), F.col("size").alias("other_size"))
