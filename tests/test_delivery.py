@@ -1,5 +1,7 @@
 """Hourly log delivery on made-up lines."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from edgemeter.session import run_folder
@@ -35,3 +37,34 @@ def test_a_busy_channel_is_in_order_over_several_files(spark):
 
     assert [r.n_lines for r in deliver(messages(spark, values), target).collect()] == [400]
     assert [r.n_lines for r in deliver(first, target).collect()] == [400]
+
+
+def test_many_small_sets_in_a_mounted_folder_are_written_without_hadoop(spark):
+    """Hadoop starts several processes per local file, and leaves a checksum file beside each."""
+    target = run_folder(spark, "delivery-test")
+    values = [line(sp_channel=f"ch{i % 20}", msec=str(1704067200 + 3600 * (i % 3))) for i in range(120)]
+    assert sorted(r.n_lines for r in deliver(messages(spark, values), target).collect()) == [2] * 60
+    names = [p.name for p in Path(target.removeprefix("file:"), "sets").rglob("*") if p.is_file()]
+    assert len(names) >= 60 and not [n for n in names if not n.startswith("part-") or not n.endswith(".parquet")]
+
+
+def test_sets_that_came_through_another_store_are_added_to(spark):
+    target = run_folder(spark, "delivery-test")
+    spark.conf.set("fs.viewfs.mounttable.delivery.link./out", f"file://{target.removeprefix('file://')}")
+    values = [line(sp_channel=f"ch{i % 3}", http_referer="é" * (i % 5)) for i in range(30)]
+    try:
+        first = deliver(messages(spark, values[:20]), "viewfs://delivery/out").collect()
+    finally:
+        spark.conf.unset("fs.viewfs.mounttable.delivery.link./out")
+    assert sorted(r.n_lines for r in first) == [6, 7, 7]
+    both = deliver(messages(spark, values), target).collect()
+    assert {r.sp_channel: r.n_lines for r in both} == {"ch0": 10, "ch1": 10, "ch2": 10}
+    assert sum(r.n_bytes for r in both) == sum(len(v.encode()) for v in values)
+    assert sorted(r.value for r in delivered(spark, target).collect()) == sorted(values)
+
+
+def test_nothing_to_deliver_gives_an_empty_manifest(spark):
+    target = run_folder(spark, "delivery-test")
+    for _ in range(2):
+        assert deliver(messages(spark, ["no line"]), target).collect() == []
+        assert delivered(spark, target).collect() == []
